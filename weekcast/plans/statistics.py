@@ -66,7 +66,7 @@ def category_summary(spark: SparkSession, data_dir: str, output: str | None = No
     without refitting; the result is read back from the written table.
     """
     s = summarize_categories(training(spark, data_dir), KEYS, TARGET, SUMMARY_STATS, include_global=True)
-    path = output or job_dir(spark, "category_summary")
+    path = output or job_dir(spark, "category_summary", fresh=True)
     s.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
