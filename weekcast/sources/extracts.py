@@ -46,7 +46,7 @@ def header_accepted(text) -> F.Column:
 
 
 def _field(fields, i: int):
-    raw = _strip(F.element_at(fields, i + 1))
+    raw = _strip(F.try_element_at(fields, F.lit(i + 1)))
     return F.regexp_replace(raw, '^"(.*)"$', "$1")
 
 
@@ -74,9 +74,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     headers = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(
         F.bool_or(header_accepted(F.col("text"))).alias("header_ok"))
     df = lines.join(headers, "file_name", "left").withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
-    fields = F.split(F.col("text"), SPLIT_OUTSIDE_QUOTES, -1)
-    values = {name: _field(F.col("_fields"), i) for i, name in enumerate(EXTRACT_FIELDS)}
+    # Lines without a double quote (nearly all) split on plain commas; only
+    # quoted lines pay for the quote-aware pattern.
+    fields = F.when(F.instr(F.col("text"), '"') > 0, F.split(F.col("text"), SPLIT_OUTSIDE_QUOTES, -1)).otherwise(
+        F.split(F.col("text"), ",", -1))
     df = df.withColumn("_fields", fields)
+    df = df.withColumns({f"_f_{name}": _field(F.col("_fields"), i) for i, name in enumerate(EXTRACT_FIELDS)})
+    values = {name: F.col(f"_f_{name}") for name in EXTRACT_FIELDS}
     typed = {}
     checks = []
     for name in EXTRACT_FIELDS:
