@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows, duckdb_frame
-from weekcast.plans import encodings, forecasts, profiles, quality, statistics
+from weekcast.plans import encodings, extracts, forecasts, profiles, quality, statistics
 
 CASES = [
     (statistics, "category_median_demand"),
@@ -17,6 +17,7 @@ CASES = [
     (statistics, "global_demand_range"),
     (statistics, "client_median_demand"),
     (statistics, "key_cardinality"),
+    (statistics, "hot_key_shares"),
     (encodings, "median_encode_history"),
     (encodings, "median_encode_requests"),
     (encodings, "quartile_range_encode_history"),
@@ -46,6 +47,9 @@ CASES = [
     (quality, "first_rows"),
     (quality, "dense_request_ids"),
     (quality, "dense_line_ids"),
+    (extracts, "extract_ingest"),
+    (extracts, "extract_quarantine"),
+    (extracts, "extract_file_summary"),
     (forecasts, "product_median_forecast"),
     (forecasts, "forecast_file_export"),
 ]

@@ -181,3 +181,29 @@ def approx_global_percentiles(spark: SparkSession, data_dir: str, accuracy: int
     levels = [0.05, 0.25, 0.5, 0.75, 0.95]
     q = training(spark, data_dir).agg(F.percentile_approx(TARGET, levels, accuracy).alias("_q"))
     return q.select(*[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(["p5", "p25", "p50", "p75", "p95"])])
+
+
+def hot_key_shares(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
+    """Per key, the values holding at least ``min_share`` of all training lines.
+
+    These are the values that dominate per-key statistics and that the
+    lookups spread over several partitions (a catch-all client, a main
+    channel, best-selling products). Columns: key_name, key_value, lines and
+    share of all training lines.
+    """
+    s = summarize_categories(training(spark, data_dir), KEYS, TARGET, [], include_global=True)
+    total = s.where(F.col("key_name") == "all").select(F.col("lines").alias("_total"))
+    keyed = s.where(F.col("key_name") != "all")
+    total_lines = total.first()
+    if total_lines is None or not total_lines["_total"]:
+        raise ValueError("no training line has a demand")
+    n = int(total_lines["_total"])
+    return keyed.select("key_name", "key_value", "lines", (F.col("lines") / F.lit(float(n))).alias("share")).where(
+        F.col("share") >= F.lit(float(min_share)))
+
+
+HOT_KEY_SHARES_SQL = (
+    f"WITH {TRAINING_LINES}, per_key AS (\n" + per_key_union("count(*) AS lines") + ")\n"
+    "SELECT key_name, key_value, lines, lines / (SELECT count(*) FROM training)::DOUBLE AS share FROM per_key "
+    "WHERE lines / (SELECT count(*) FROM training)::DOUBLE >= 0.001"
+)
