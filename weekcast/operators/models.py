@@ -35,7 +35,7 @@ def _fit(estimator, train: DataFrame, features: Sequence[str], label: str):
         data.unpersist()
 
 
-def fit_tree(train: DataFrame, features: Sequence[str], label: str, max_depth: int = 10,
+def fit_tree(train: DataFrame, features: Sequence[str], label: str, max_depth: int = 8,
              max_bins: int = 64, min_rows: int = MIN_ROWS_PER_LEAF, seed: int = 42):
     """One regression tree: squared error, all features at every split, ``min_rows`` per leaf."""
     est = DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=min_rows,
@@ -52,7 +52,7 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str, trees: int
     return _fit(est, train, features, label)
 
 
-def fit_boosted(train: DataFrame, features: Sequence[str], label: str, trees: int = 30, max_depth: int = 5,
+def fit_boosted(train: DataFrame, features: Sequence[str], label: str, trees: int = 20, max_depth: int = 5,
                 step: float = 0.1, max_bins: int = 32, min_rows: int = MIN_ROWS_PER_LEAF, seed: int = 42):
     """Gradient-boosted regression trees with squared-error loss, repeatable for a seed."""
     est = GBTRegressor(lossType="squared", maxIter=trees, maxDepth=max_depth, stepSize=step, maxBins=max_bins,
