@@ -31,7 +31,7 @@ PROFILE_SERIES: tuple[tuple[str, str], ...] = (
 _WEEK_START_SQL = "(TIMESTAMPTZ '2026-01-05 00:00:00+00' + to_days(7 * (week - 1)))"
 
 
-def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct delivery lines of the history in ``data_dir``."""
     return distinct_lines(read_history(spark, data_dir))
 
@@ -61,7 +61,7 @@ SALES_PROFILE_SQL = f"WITH {DISTINCT_LINES}\n" + "\nUNION ALL\n".join(
 
 def median_sales_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median units sold per week."""
-    return grouped_median(lines(spark, data_dir), ["week"], "sold_units", "median_sales")
+    return grouped_median(_lines(spark, data_dir), ["week"], "sold_units", "median_sales")
 
 
 MEDIAN_SALES_BY_WEEK_SQL = (
@@ -70,7 +70,7 @@ MEDIAN_SALES_BY_WEEK_SQL = (
 
 def median_returns_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median units returned per week."""
-    return grouped_median(lines(spark, data_dir), ["week"], "returned_units", "median_return")
+    return grouped_median(_lines(spark, data_dir), ["week"], "returned_units", "median_return")
 
 
 MEDIAN_RETURNS_BY_WEEK_SQL = (
@@ -79,7 +79,7 @@ MEDIAN_RETURNS_BY_WEEK_SQL = (
 
 def median_sales_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median units sold per channel (a null channel is its own group)."""
-    return grouped_median(lines(spark, data_dir), ["channel_id"], "sold_units", "median_sales")
+    return grouped_median(_lines(spark, data_dir), ["channel_id"], "sold_units", "median_sales")
 
 
 MEDIAN_SALES_BY_CHANNEL_SQL = (
@@ -89,7 +89,7 @@ MEDIAN_SALES_BY_CHANNEL_SQL = (
 
 def median_returns_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median units returned per channel."""
-    return grouped_median(lines(spark, data_dir), ["channel_id"], "returned_units", "median_return")
+    return grouped_median(_lines(spark, data_dir), ["channel_id"], "returned_units", "median_return")
 
 
 MEDIAN_RETURNS_BY_CHANNEL_SQL = (
@@ -99,7 +99,7 @@ MEDIAN_RETURNS_BY_CHANNEL_SQL = (
 
 def median_demand_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median recorded demand per channel."""
-    return grouped_median(lines(spark, data_dir), ["channel_id"], "demand", "median_demand")
+    return grouped_median(_lines(spark, data_dir), ["channel_id"], "demand", "median_demand")
 
 
 MEDIAN_DEMAND_BY_CHANNEL_SQL = (
@@ -109,7 +109,7 @@ MEDIAN_DEMAND_BY_CHANNEL_SQL = (
 
 def median_demand_by_week_and_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line count and median demand per (week, channel), to see if the channel effect holds every week."""
-    return grouped_median(lines(spark, data_dir), ["week", "channel_id"], "demand", "median_demand",
+    return grouped_median(_lines(spark, data_dir), ["week", "channel_id"], "demand", "median_demand",
                           with_lines=True)
 
 
@@ -120,7 +120,7 @@ MEDIAN_DEMAND_BY_WEEK_AND_CHANNEL_SQL = (
 
 def weekly_load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week: lines, lines loaded a week or more after the week ended, first and last load time."""
-    return weekly_lateness(lines(spark, data_dir), late_after_days=14)
+    return weekly_lateness(_lines(spark, data_dir), late_after_days=14)
 
 
 WEEKLY_LOAD_LATENESS_SQL = (
@@ -137,7 +137,7 @@ def late_line_effect(spark: SparkSession, data_dir: str, late_after_days: int =
     A line is late when loaded ``late_after_days`` or more after its week
     started. One histogram per (week, measure, late, value) feeds both medians.
     """
-    df = lines(spark, data_dir).withColumn("_late", loaded_late("loaded_at", "week", late_after_days))
+    df = _lines(spark, data_dir).withColumn("_late", loaded_late("loaded_at", "week", late_after_days))
     rows = df.select("week", "_late", F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("long").alias("value")) for m in LATE_MEASURES
     ])).alias("_m")).select("week", "_late", "_m.measure", "_m.value")

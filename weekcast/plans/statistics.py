@@ -19,7 +19,7 @@ from weekcast.sources.history import training_lines
 from weekcast.sources.tables import read_history
 
 
-def training(spark: SparkSession, data_dir: str) -> DataFrame:
+def _training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct training lines of the history in ``data_dir``."""
     return training_lines(read_history(spark, data_dir))
 
@@ -30,7 +30,7 @@ def _no_demand_error(what: str):
 
 def category_median_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median demand per value of each key: (key_name, key_value, median_demand)."""
-    s = summarize_categories(training(spark, data_dir), KEYS, TARGET, ["median"], include_global=False)
+    s = summarize_categories(_training(spark, data_dir), KEYS, TARGET, ["median"], include_global=False)
     return s.select("key_name", "key_value", F.col("median").alias("median_demand"))
 
 
@@ -41,7 +41,7 @@ CATEGORY_MEDIAN_DEMAND_SQL = (
 
 def category_demand_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and third quartile of demand per value of each key."""
-    s = summarize_categories(training(spark, data_dir), KEYS, TARGET, ["p25", "p75"], include_global=False)
+    s = summarize_categories(_training(spark, data_dir), KEYS, TARGET, ["p25", "p75"], include_global=False)
     return s.select("key_name", "key_value", "p25", "p75")
 
 
@@ -51,7 +51,7 @@ CATEGORY_DEMAND_QUARTILES_SQL = f"WITH {TRAINING_LINES}\n" + per_key_union(
 
 def category_demand_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand range (max - min) per value of each key."""
-    s = summarize_categories(training(spark, data_dir), KEYS, TARGET, ["demand_range"], include_global=False)
+    s = summarize_categories(_training(spark, data_dir), KEYS, TARGET, ["demand_range"], include_global=False)
     return s.select("key_name", "key_value", "demand_range")
 
 
@@ -65,7 +65,7 @@ def category_summary(spark: SparkSession, data_dir: str, output: str | None = No
     The table is written (replacing an earlier one) so scoring can reuse it
     without refitting; the result is read back from the written table.
     """
-    s = summarize_categories(training(spark, data_dir), KEYS, TARGET, SUMMARY_STATS, include_global=True)
+    s = summarize_categories(_training(spark, data_dir), KEYS, TARGET, SUMMARY_STATS, include_global=True)
     path = output or job_dir(spark, "category_summary", fresh=True)
     s.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -80,7 +80,7 @@ CATEGORY_SUMMARY_SQL = (
 
 def global_median_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training line count and median demand over all training lines; fails with none."""
-    g = global_stats(training(spark, data_dir), TARGET, ["median"])
+    g = global_stats(_training(spark, data_dir), TARGET, ["median"])
     return g.select("lines", F.when(F.col("lines") > 0, F.col("median")).otherwise(
         _no_demand_error("global median").cast("double")).alias("median_demand"))
 
@@ -92,7 +92,7 @@ GLOBAL_MEDIAN_DEMAND_SQL = (
 
 def global_demand_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global P5, P25, median, P75 and P95 of training demand; fails with no training line."""
-    g = global_stats(training(spark, data_dir), TARGET, ["p5", "p25", "median", "p75", "p95"])
+    g = global_stats(_training(spark, data_dir), TARGET, ["p5", "p25", "median", "p75", "p95"])
     ok = F.col("lines") > 0
     names = {"p5": "p5", "p25": "p25", "median": "p50", "p75": "p75", "p95": "p95"}
     return g.select(*[F.when(ok, F.col(s)).otherwise(_no_demand_error("global percentiles").cast("double"))
@@ -108,7 +108,7 @@ GLOBAL_DEMAND_PERCENTILES_SQL = (
 
 def global_demand_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest and largest training demand and their difference; fails with no training line."""
-    g = training(spark, data_dir).agg(F.count(F.lit(1)).alias("_n"), F.min(TARGET).alias("min_demand"),
+    g = _training(spark, data_dir).agg(F.count(F.lit(1)).alias("_n"), F.min(TARGET).alias("min_demand"),
                                       F.max(TARGET).alias("max_demand"))
     ok = F.col("_n") > 0
     return g.select(
@@ -126,7 +126,7 @@ GLOBAL_DEMAND_RANGE_SQL = (
 
 def client_median_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training line count and median demand per client (null clients form no row)."""
-    lines = training(spark, data_dir).where(F.col("client_id").isNotNull())
+    lines = _training(spark, data_dir).where(F.col("client_id").isNotNull())
     s = grouped_stats(lines, ["client_id"], TARGET, ["median"])
     return s.select("client_id", "lines", F.col("median").alias("median_demand"))
 
@@ -169,7 +169,7 @@ def approx_category_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     grow with a group's rows; each estimate is a demand value of the group with
     rank error at most n/``accuracy``.
     """
-    rows = key_value_rows(training(spark, data_dir), KEYS, TARGET, include_global=False)
+    rows = key_value_rows(_training(spark, data_dir), KEYS, TARGET, include_global=False)
     levels = [0.05, 0.25, 0.5, 0.75, 0.95]
     q = rows.groupBy("key_name", "key_value").agg(F.percentile_approx("value", levels, accuracy).alias("_q"))
     return q.select("key_name", "key_value",
@@ -179,7 +179,7 @@ def approx_category_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 def approx_global_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate global P5, P25, median, P75 and P95 of demand (rank error at most n/``accuracy``)."""
     levels = [0.05, 0.25, 0.5, 0.75, 0.95]
-    q = training(spark, data_dir).agg(F.percentile_approx(TARGET, levels, accuracy).alias("_q"))
+    q = _training(spark, data_dir).agg(F.percentile_approx(TARGET, levels, accuracy).alias("_q"))
     return q.select(*[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(["p5", "p25", "p50", "p75", "p95"])])
 
 
@@ -191,7 +191,7 @@ def hot_key_shares(spark: SparkSession, data_dir: str, min_share: float = 0.001)
     channel, best-selling products). Columns: key_name, key_value, lines and
     share of all training lines.
     """
-    s = summarize_categories(training(spark, data_dir), KEYS, TARGET, [], include_global=True)
+    s = summarize_categories(_training(spark, data_dir), KEYS, TARGET, [], include_global=True)
     total = s.where(F.col("key_name") == "all").select(F.col("lines").alias("_total"))
     keyed = s.where(F.col("key_name") != "all")
     total_lines = total.first()
