@@ -50,6 +50,18 @@ def feature_names(keys: Sequence[str], stats: Sequence[str]) -> list[str]:
     return [feature_name(k, s) for k in keys for s in stats]
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for reuse.
+
+    With a checkpoint folder (``spark.checkpoint.dir``) the rows are written
+    there and the lineage is cut, so losing an executor costs no refit;
+    otherwise they are cached in memory and on disk.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class QuantileTargetEncoder(Estimator):
     """Fit per-key target statistics; see the module docstring."""
 
@@ -68,7 +80,7 @@ class QuantileTargetEncoder(Estimator):
     def _fit(self, dataset: DataFrame) -> QuantileTargetEncoderModel:
         needed = [s for s in SUMMARY_STATS if s in set(self.stats) | set(self.fallback.values())]
         summary = category_summary(dataset.select(*self.keys, self.target), self.keys, self.target, needed)
-        summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
+        summary = materialize(summary)
         return QuantileTargetEncoderModel(summary, self.keys, self.stats, self.fallback,
                                           self.broadcast_rows, self.hot_share, self.salts)
 
