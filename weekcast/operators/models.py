@@ -20,6 +20,10 @@ from pyspark.sql import types as T
 # Rows a leaf must hold, as the original jobs set it.
 MIN_ROWS_PER_LEAF = 10
 
+# Node statistics memory per pass (MB): more nodes are split per pass over
+# the data, so deep trees and forests need fewer passes.
+NODE_MEMORY_MB = 1024
+
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
     """Add a vector column of ``features`` (all must be non-null)."""
@@ -39,7 +43,7 @@ def fit_tree(train: DataFrame, features: Sequence[str], label: str, max_depth: i
              max_bins: int = 64, min_rows: int = MIN_ROWS_PER_LEAF, seed: int = 42):
     """One regression tree: squared error, all features at every split, ``min_rows`` per leaf."""
     est = DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=min_rows,
-                                impurity="variance", seed=seed)
+                                impurity="variance", seed=seed, maxMemoryInMB=NODE_MEMORY_MB)
     return _fit(est, train, features, label)
 
 
@@ -48,7 +52,8 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str, trees: int
     """A regression forest: bootstrap samples, all features at each split, mean of the trees."""
     est = RandomForestRegressor(numTrees=trees, maxDepth=max_depth, maxBins=max_bins,
                                 minInstancesPerNode=min_rows, featureSubsetStrategy="all",
-                                bootstrap=True, subsamplingRate=1.0, impurity="variance", seed=seed)
+                                bootstrap=True, subsamplingRate=1.0, impurity="variance", seed=seed,
+                                maxMemoryInMB=NODE_MEMORY_MB)
     return _fit(est, train, features, label)
 
 
@@ -56,7 +61,8 @@ def fit_boosted(train: DataFrame, features: Sequence[str], label: str, trees: in
                 step: float = 0.1, max_bins: int = 32, min_rows: int = MIN_ROWS_PER_LEAF, seed: int = 42):
     """Gradient-boosted regression trees with squared-error loss, repeatable for a seed."""
     est = GBTRegressor(lossType="squared", maxIter=trees, maxDepth=max_depth, stepSize=step, maxBins=max_bins,
-                       minInstancesPerNode=min_rows, subsamplingRate=1.0, featureSubsetStrategy="all", seed=seed)
+                       minInstancesPerNode=min_rows, subsamplingRate=1.0, featureSubsetStrategy="all", seed=seed,
+                       maxMemoryInMB=NODE_MEMORY_MB)
     return _fit(est, train, features, label)
 
 
