@@ -88,7 +88,8 @@ def stump(df: DataFrame, x: str, y: str, min_rows: int = MIN_ROWS_PER_LEAF) -> D
 
     Rows are reduced to one row per distinct ``x`` (count, sum and sum of
     squares of ``y``); running sums over that small table give both sides of
-    every candidate threshold. The chosen split minimises the total squared
+    every candidate threshold (``x`` is a per-key statistic, so the table has
+    at most one row per key value). The chosen split minimises the total squared
     error with at least ``min_rows`` rows per side, ties to the smaller
     threshold. Returns (leaf, lines, min_x, max_x, prediction) with leaves
     'low' and 'high', or one leaf 'all' when no split is admissible.
