@@ -63,16 +63,22 @@ def _amount(v):
     return parsed, parsed.isNotNull() | (v == F.lit(""))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, broadcast_files: int = 1_000_000) -> DataFrame:
     """Every extract line with its outcome and typed fields.
 
     Adds ``status`` ('header', 'accepted', 'blank', 'bad_header',
     'field_count' or 'bad_value'), ``header_ok`` of its file, and the eleven
     typed fields (null unless accepted). The header of each file is found
-    with one aggregate over first lines, joined back by file name.
+    with one aggregate over first lines and joined back by file name. The
+    verdict table has one row per file; it is broadcast when its counted size
+    is at most ``broadcast_files`` rows, so the lines of a huge file are never
+    shuffled into one task; beyond that the join is left to AQE, which splits
+    skewed partitions.
     """
     headers = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(
         F.bool_or(header_accepted(F.col("text"))).alias("header_ok"))
+    if headers.count() <= broadcast_files:
+        headers = F.broadcast(headers)
     df = lines.join(headers, "file_name", "left").withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
     # Lines without a double quote (nearly all) split on plain commas; only
     # quoted lines pay for the quote-aware pattern.
