@@ -69,3 +69,13 @@ def test_request_checks_count_repeated_key_sets(spark):
                                      "client_id long, product_id long")
     got = {r["check_name"]: r["value"] for r in request_checks(df).collect()}
     assert got["repeated_key_requests"] == 1 and got["null_depot_id"] == 2 and got["week_10"] == 2
+
+
+def test_clean_write_keeps_earlier_load_on_conflict(spark, scratch):
+    from weekcast.sources.history import ConflictingCopies, write_clean_history
+
+    path = f"{scratch}/clean"
+    write_clean_history(spark.createDataFrame([_line(1), _line(1), _line(2)], HISTORY_SCHEMA), path)
+    with pytest.raises(ConflictingCopies):
+        write_clean_history(spark.createDataFrame([_line(1), _line(1, demand=7)], HISTORY_SCHEMA), path)
+    assert sorted(r["line_id"] for r in spark.read.parquet(path).collect()) == [1, 2]

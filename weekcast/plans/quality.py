@@ -17,7 +17,7 @@ from weekcast.plans._sql import DISTINCT_LINES
 from weekcast.plans.profiles import _WEEK_START_SQL
 from weekcast.schemas import HISTORY_SCHEMA, KEYS
 from weekcast.session import job_dir
-from weekcast.sources.history import distinct_lines, load_history
+from weekcast.sources.history import distinct_lines, write_clean_history
 from weekcast.sources.tables import read_history, read_requests
 
 _COLUMNS = [f.name for f in HISTORY_SCHEMA.fields]
@@ -28,10 +28,11 @@ def history_load(spark: SparkSession, data_dir: str, output: str | None = None)
 
     The history is read with its declared schema; lines sharing a line id
     collapse to one, and two different contents under one id fail the job
-    before anything is committed. The table replaces any earlier load.
+    before anything is written, leaving an earlier load in place. The table
+    replaces any earlier load.
     """
     path = output or job_dir(spark, "history_load", fresh=True)
-    load_history(read_history(spark, data_dir)).write.mode("overwrite").parquet(path)
+    write_clean_history(read_history(spark, data_dir), path)
     return spark.read.schema(HISTORY_SCHEMA).parquet(path)
 
 

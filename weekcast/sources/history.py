@@ -24,38 +24,67 @@ def training_lines(history: DataFrame, target: str = TARGET, key: str = "line_id
     return distinct_lines(history.where(F.col(target).isNotNull()), key)
 
 
-def load_history(history: DataFrame, key: str = "line_id") -> DataFrame:
-    """The clean training table: one row per line id, contents unchanged.
+def fold_copies(history: DataFrame, key: str = "line_id") -> DataFrame:
+    """One row per line id with a boolean ``_consistent``: true when all copies agree.
 
-    Lines that share a line id must be identical in every column (nulls and NaN
-    compare equal). If any two differ, evaluating the result raises an error,
-    so a write of it fails before committing anything. The check is one hash
-    aggregate on the line id: per column the smallest and largest value and the
-    count of non-null values, which differ exactly when two copies disagree.
+    One hash aggregate on the line id: per column the smallest and largest
+    value and the count of non-null values, which differ exactly when two
+    copies disagree (nulls and NaN compare equal). The columns hold the
+    line's values when consistent.
     """
     others = [c for c in history.columns if c != key]
     aggs = [F.count(F.lit(1)).alias("_copies")]
     for c in others:
         aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_nn_{c}")]
     folded = history.groupBy(key).agg(*aggs)
-    same = [
-        F.col(f"_lo_{c}").eqNullSafe(F.col(f"_hi_{c}"))
-        & ((F.col(f"_nn_{c}") == 0) | (F.col(f"_nn_{c}") == F.col("_copies")))
-        for c in others
-    ]
-    consistent = same[0]
-    for cond in same[1:]:
-        consistent = consistent & cond
+    consistent = F.lit(True)
+    for c in others:
+        consistent = consistent & F.col(f"_lo_{c}").eqNullSafe(F.col(f"_hi_{c}")) & (
+            (F.col(f"_nn_{c}") == 0) | (F.col(f"_nn_{c}") == F.col("_copies")))
+    return folded.select(F.col(key), *[F.col(f"_lo_{c}").alias(c) for c in others],
+                         consistent.alias("_consistent"))
+
+
+def load_history(history: DataFrame, key: str = "line_id") -> DataFrame:
+    """The clean training table: one row per line id, contents unchanged.
+
+    Lines that share a line id must be identical in every column (nulls and NaN
+    compare equal). If any two differ, evaluating the result raises an error.
+    """
+    folded = fold_copies(history, key)
     failure = F.raise_error(
         F.concat(F.lit("line_id "), F.col(key).cast("string"), F.lit(" carries two different contents"))
     )
+    others = [c for c in history.columns if c != key]
     return folded.select(
         F.col(key),
-        *[F.when(consistent, F.col(f"_lo_{c}")).otherwise(failure.cast(history.schema[c].dataType)).alias(c)
+        *[F.when(F.col("_consistent"), F.col(c)).otherwise(failure.cast(history.schema[c].dataType)).alias(c)
           for c in others],
     )
 
 
+class ConflictingCopies(ValueError):
+    """Two deliveries of one line id differ in content."""
+
+
+def write_clean_history(history: DataFrame, path: str, key: str = "line_id") -> None:
+    """Write the clean training table to ``path``, replacing an earlier load.
+
+    The folded lines are computed once (checkpointed to the shared folder when
+    one is set) and checked before the write starts: a conflict raises
+    ``ConflictingCopies`` and leaves whatever is at ``path`` untouched.
+    """
+    folded = fold_copies(history, key)
+    if folded.sparkSession.sparkContext.getCheckpointDir():
+        folded = folded.checkpoint(eager=True)
+    else:
+        folded = folded.persist()
+    bad = folded.where(~F.col("_consistent")).select(key).limit(1).collect()
+    if bad:
+        raise ConflictingCopies(f"line_id {bad[0][0]} carries two different contents")
+    folded.drop("_consistent").write.mode("overwrite").parquet(path)
+
+
 def history_columns() -> list[str]:
     """Column names of the history table in declared order."""
     return [f.name for f in HISTORY_SCHEMA.fields]
