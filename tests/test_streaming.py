@@ -88,3 +88,11 @@ def test_scoring_stream_scores_each_request_once(spark, small_dir, scratch):
     want = model.transform(requests.select("request_id", "product_id")).select(
         "request_id", "product_id", "product_id_median")
     assert_same_rows(got.toPandas(), want.toPandas())
+
+
+def test_bounded_dedup_state_gives_the_same_profile(spark, odd_dir, scratch):
+    history = read_history(spark, odd_dir)
+    src = _land(history.unionByName(history), f"{scratch}/landing", 4)
+    # A horizon longer than the whole history: the bounded form must agree exactly.
+    run_profile_stream(spark, src, f"{scratch}/profile", f"{scratch}/cp", files_per_batch=1, horizon="400 days")
+    assert_same_rows(spark.read.parquet(f"{scratch}/profile").toPandas(), profile_table(history).toPandas())
