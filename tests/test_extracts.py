@@ -53,3 +53,16 @@ def test_quarantine_and_summary_add_up(spark):
         assert s["lines"] == s["accepted"] + s["rejected"] + s["blank"] + (1 if s["header_ok"] else 0)
         if not s["header_ok"]:
             assert s["accepted"] == 0 and s["rejected"] == s["lines"]
+
+
+def test_quote_edges(spark):
+    # Made-up extract lines for the test: an empty quoted count, a tab-padded
+    # quoted id, and an unclosed quote, which hides every comma before it.
+    lines = [EXTRACT_HEADER, '3,1,1,1,1,1,"",1.00,0,0,1', '3,\t"7"\t,1,1,1,1,1,1.00,0,0,1',
+             '3,1,1,1,1,1,1,1.00,0,0,"']
+    df = spark.createDataFrame([("e.csv", i + 1, t) for i, t in enumerate(lines)],
+                               "file_name string, line_no int, text string")
+    got = {r["line_no"]: r for r in classify_lines(df).collect()}
+    assert [got[i]["status"] for i in (1, 2, 3, 4)] == ["header", "accepted", "accepted", "field_count"]
+    assert got[2]["sold_units"] is None and got[2]["demand"] == 1
+    assert got[3]["depot_id"] == 7

@@ -20,8 +20,8 @@ from weekcast.schemas import EXTRACT_FIELDS, EXTRACT_HEADER
 
 # Commas followed by an even number of double quotes lie outside quotes.
 SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-# Blanks and carriage returns at either end of a field or line.
-EDGE_SPACE = r"^[ \t\r]+|[ \t\r]+$"
+# Blanks and carriage returns, trimmed at either end of a field or line.
+EDGE_CHARS = " \t\r"
 WHOLE_NUMBER = r"^[0-9]+$"
 DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -36,7 +36,7 @@ BAD_VALUE = "bad_value"
 
 
 def _strip(c):
-    return F.regexp_replace(c, EDGE_SPACE, "")
+    return F.btrim(c, F.lit(EDGE_CHARS))
 
 
 def header_accepted(text) -> F.Column:
@@ -47,7 +47,8 @@ def header_accepted(text) -> F.Column:
 
 def _field(fields, i: int):
     raw = _strip(F.try_element_at(fields, F.lit(i + 1)))
-    return F.regexp_replace(raw, '^"(.*)"$', "$1")
+    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+    return F.when(quoted, F.substr(raw, F.lit(2), F.length(raw) - 2)).otherwise(raw)
 
 
 def _whole(v, type_name: str, allow_empty: bool):
@@ -102,7 +103,7 @@ def classify_lines(lines: DataFrame, broadcast_files: int = 1_000_000) -> DataFr
     all_ok = checks[0]
     for c in checks[1:]:
         all_ok = all_ok & c
-    blank = F.regexp_replace(F.col("text"), r"[ \t\r]", "") == F.lit("")
+    blank = _strip(F.col("text")) == F.lit("")
     status = (
         F.when(~F.col("header_ok"), F.lit(BAD_HEADER))
         .when(F.col("line_no") == 1, F.lit("header"))
