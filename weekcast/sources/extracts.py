@@ -64,6 +64,23 @@ def _amount(v):
     return parsed, parsed.isNotNull() | (v == F.lit(""))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Lines spread over every core when they arrive in fewer partitions.
+
+    Parsing costs far more per line than reading, so an input that fits in
+    fewer scan splits than the cluster has cores is dealt round-robin to all
+    of them. Such an input is at most one split per core in size; a large
+    input already arrives in many splits and is left as it is, with no
+    shuffle.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def classify_lines(lines: DataFrame, broadcast_files: int = 1_000_000) -> DataFrame:
     """Every extract line with its outcome and typed fields.
 
@@ -80,7 +97,7 @@ def classify_lines(lines: DataFrame, broadcast_files: int = 1_000_000) -> DataFr
         F.bool_or(header_accepted(F.col("text"))).alias("header_ok"))
     if headers.count() <= broadcast_files:
         headers = F.broadcast(headers)
-    df = lines.join(headers, "file_name", "left").withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
+    df = spread(lines).join(headers, "file_name", "left").withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
     # Lines without a double quote (nearly all) split on plain commas; only
     # quoted lines pay for the quote-aware pattern.
     fields = F.when(F.instr(F.col("text"), '"') > 0, F.split(F.col("text"), SPLIT_OUTSIDE_QUOTES, -1)).otherwise(
