@@ -27,22 +27,17 @@ def training_lines(history: DataFrame, target: str = TARGET, key: str = "line_id
 def fold_copies(history: DataFrame, key: str = "line_id") -> DataFrame:
     """One row per line id with a boolean ``_consistent``: true when all copies agree.
 
-    One hash aggregate on the line id: per column the smallest and largest
-    value and the count of non-null values, which differ exactly when two
-    copies disagree (nulls and NaN compare equal). The columns hold the
-    line's values when consistent.
+    Exact copies collapse first, in a distinct over all columns whose partial
+    aggregate drops repeated copies before the shuffle, so a line delivered
+    many times costs at most one row per input partition. The distinct
+    contents are then counted per line id; more than one means two copies
+    disagree (nulls and NaN group as equal). Each of the two shuffles carries
+    about one row width. The columns hold the line's values when consistent.
     """
     others = [c for c in history.columns if c != key]
-    aggs = [F.count(F.lit(1)).alias("_copies")]
-    for c in others:
-        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_nn_{c}")]
-    folded = history.groupBy(key).agg(*aggs)
-    consistent = F.lit(True)
-    for c in others:
-        consistent = consistent & F.col(f"_lo_{c}").eqNullSafe(F.col(f"_hi_{c}")) & (
-            (F.col(f"_nn_{c}") == 0) | (F.col(f"_nn_{c}") == F.col("_copies")))
-    return folded.select(F.col(key), *[F.col(f"_lo_{c}").alias(c) for c in others],
-                         consistent.alias("_consistent"))
+    folded = history.dropDuplicates().groupBy(key).agg(
+        F.count(F.lit(1)).alias("_contents"), *[F.first(c).alias(c) for c in others])
+    return folded.select(F.col(key), *others, (F.col("_contents") == 1).alias("_consistent"))
 
 
 def load_history(history: DataFrame, key: str = "line_id") -> DataFrame:
