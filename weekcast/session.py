@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,20 +44,19 @@ def shared_dir(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Jobs write intermediate tables, stream checkpoints and outputs below it,
-    so they survive the loss of any executor.
+    so they survive the loss of any executor. Only a ``local`` session, where
+    driver and executors are one process, may leave it unset: it gets a new
+    temporary folder.
     """
-    d = None
-    try:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    except Exception:
-        d = None
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    return d.rstrip("/")
+    return folder.rstrip("/")
 
 
 def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
