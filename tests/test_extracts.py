@@ -57,12 +57,13 @@ def test_quarantine_and_summary_add_up(spark):
 
 def test_quote_edges(spark):
     # Made-up extract lines for the test: an empty quoted count, a tab-padded
-    # quoted id, and an unclosed quote, which hides every comma before it.
+    # quoted id, an unclosed quote, thousands of quotes, and a carriage return inside quotes.
     lines = [EXTRACT_HEADER, '3,1,1,1,1,1,"",1.00,0,0,1', '3,\t"7"\t,1,1,1,1,1,1.00,0,0,1',
-             '3,1,1,1,1,1,1,1.00,0,0,"']
+             '3,1,1,1,1,1,1,1.00,0,0,"', '"' * 9_000, '3,1,1,1,1,1,"5\r",1.00,0,0,1', '3,"1,2",1,1,1,1,1,1.00,0,0,1']
     df = spark.createDataFrame([("e.csv", i + 1, t) for i, t in enumerate(lines)],
                                "file_name string, line_no int, text string")
     got = {r["line_no"]: r for r in classify_lines(df).collect()}
-    assert [got[i]["status"] for i in (1, 2, 3, 4)] == ["header", "accepted", "accepted", "field_count"]
+    assert [got[i]["status"] for i in range(1, 8)] == [
+        "header", "accepted", "accepted", "bad_value", "field_count", "bad_value", "bad_value"]
     assert got[2]["sold_units"] is None and got[2]["demand"] == 1
     assert got[3]["depot_id"] == 7

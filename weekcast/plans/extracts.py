@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekcast.schemas import EXTRACT_ROW_SCHEMA
 from weekcast.session import job_dir
-from weekcast.sources.extracts import accepted_rows, classify_lines, file_summary, quarantined_lines
+from weekcast.sources.extracts import accepted_rows, classify_lines, file_summary, quarantined_lines, spread
 from weekcast.sources.tables import read_extract_lines
 
 
@@ -16,7 +16,7 @@ def ingest(spark: SparkSession, data_dir: str, accepted_path: str, quarantine_pa
     Both tables are replaced, so reprocessing files already loaded adds no
     second copy of their rows.
     """
-    classified = classify_lines(read_extract_lines(spark, data_dir)).persist()
+    classified = classify_lines(spread(read_extract_lines(spark, data_dir))).persist()
     try:
         accepted_rows(classified).write.mode("overwrite").parquet(accepted_path)
         quarantined_lines(classified).write.mode("overwrite").parquet(quarantine_path)
@@ -47,7 +47,7 @@ def extract_quarantine(spark: SparkSession, data_dir: str, accepted: str | None
 
 def extract_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract file: lines, header accepted, accepted, rejected and blank line counts."""
-    return file_summary(classify_lines(read_extract_lines(spark, data_dir)))
+    return file_summary(classify_lines(spread(read_extract_lines(spark, data_dir))))
 
 
 # Reference statement of the extract rules in DuckDB. Fields are found by

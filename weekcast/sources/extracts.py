@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from weekcast.schemas import EXTRACT_FIELDS, EXTRACT_HEADER
 
-# Commas followed by an even number of double quotes lie outside quotes.
-SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field with the comma before it: runs outside quotes, and quoted runs that end at a quote or with
+# the line. Possessive, so lines with thousands of quotes neither backtrack nor overflow the stack.
+QUOTED_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 # Blanks and carriage returns, trimmed at either end of a field or line.
 EDGE_CHARS = " \t\r"
-WHOLE_NUMBER = r"^[0-9]+$"
-DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+WHOLE_NUMBER = r"\A[0-9]+\z"
+DECIMAL = r"\A([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 ID_FIELDS = ("week", "depot_id", "channel_id", "route_id", "client_id", "product_id")
 COUNT_FIELDS = ("sold_units", "returned_units", "demand")
@@ -65,7 +66,7 @@ def _amount(v):
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Lines spread over every core when they arrive in fewer partitions.
+    """Lines of a plain scan spread over every core when they arrive in fewer partitions.
 
     Parsing costs far more per line than reading, so an input that fits in
     fewer scan splits than the cluster has cores is dealt round-robin to all
@@ -73,8 +74,6 @@ def spread(lines: DataFrame) -> DataFrame:
     input already arrives in many splits and is left as it is, with no
     shuffle.
     """
-    if lines.isStreaming:
-        return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
         return lines.repartition(cores)
@@ -97,10 +96,10 @@ def classify_lines(lines: DataFrame, broadcast_files: int = 1_000_000) -> DataFr
         F.bool_or(header_accepted(F.col("text"))).alias("header_ok"))
     if headers.count() <= broadcast_files:
         headers = F.broadcast(headers)
-    df = spread(lines).join(headers, "file_name", "left").withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
+    df = lines.join(headers, "file_name", "left").withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
     # Lines without a double quote (nearly all) split on plain commas; only
     # quoted lines pay for the quote-aware pattern.
-    fields = F.when(F.instr(F.col("text"), '"') > 0, F.split(F.col("text"), SPLIT_OUTSIDE_QUOTES, -1)).otherwise(
+    fields = F.when(F.instr(F.col("text"), '"') > 0, F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(QUOTED_FIELD), 1)).otherwise(
         F.split(F.col("text"), ",", -1))
     df = df.withColumn("_fields", fields)
     df = df.withColumns({f"_f_{name}": _field(F.col("_fields"), i) for i, name in enumerate(EXTRACT_FIELDS)})
