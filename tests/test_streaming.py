@@ -21,6 +21,7 @@ from weekcast.streaming.history import (
     run_merge_stream,
     run_profile_stream,
     run_summary_stream,
+    run_weekly_watermark_stream,
 )
 from weekcast.streaming.scoring import run_scoring_stream
 
@@ -90,9 +91,12 @@ def test_scoring_stream_scores_each_request_once(spark, small_dir, scratch):
     assert_same_rows(got.toPandas(), want.toPandas())
 
 
-def test_bounded_dedup_state_gives_the_same_profile(spark, odd_dir, scratch):
-    history = read_history(spark, odd_dir)
-    src = _land(history.unionByName(history), f"{scratch}/landing", 4)
-    # A horizon longer than the whole history: the bounded form must agree exactly.
-    run_profile_stream(spark, src, f"{scratch}/profile", f"{scratch}/cp", files_per_batch=1, horizon="400 days")
-    assert_same_rows(spark.read.parquet(f"{scratch}/profile").toPandas(), profile_table(history).toPandas())
+def test_weeks_close_by_load_time_whatever_the_batches(spark, small_dir, scratch):
+    history = read_history(spark, small_dir)
+    found = []
+    for files in (2, 5):
+        src = _land(history, f"{scratch}/landing{files}", files)
+        run_weekly_watermark_stream(spark, src, f"{scratch}/weekly{files}", f"{scratch}/cp{files}")
+        found.append(spark.read.parquet(f"{scratch}/weekly{files}").orderBy("week").collect())
+    assert [row["lines"] for row in found[0]] == [685, 735, 670, 699, 699, 705, 721]
+    assert found[0] == found[1]
