@@ -36,7 +36,7 @@ def test_boosted_forecast_is_repeatable(spark, small_dir, scratch):
 
 
 def test_importances(spark, small_dir):
-    for job, n in (("tree_feature_importances", 20), ("forest_feature_importances", 5)):
+    for job, n in (("tree_feature_importances", 20), ("quantile_tree_importances", 25), ("forest_feature_importances", 5)):
         rows = getattr(forecasts, job)(spark, small_dir).collect()
         assert len(rows) == n and all(r["importance"] >= 0 for r in rows)
         assert sum(r["importance"] for r in rows) == pytest.approx(1.0)

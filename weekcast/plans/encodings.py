@@ -247,10 +247,10 @@ UNSEEN_KEY_COUNTS_SQL = _counts_sql(
 
 def holdout_unseen_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """On the last week held out, per key: lines, null keys, keys never seen in earlier weeks."""
-    lines = training_lines(read_history(spark, data_dir))
-    fit, holdout, _ = last_week_split(lines)
-    model = seen_keys_model(fit)
-    flagged = model.encode(holdout.select("line_id", *KEYS), flags=True, fill=False)
+    # Copies share their week, so weeks are split first: that filter reaches the scan.
+    fit, holdout, _ = last_week_split(read_history(spark, data_dir).where(F.col(TARGET).isNotNull()))
+    model = seen_keys_model(training_lines(fit))
+    flagged = model.encode(training_lines(holdout).select("line_id", *KEYS), flags=True, fill=False)
     counts = fallback_counts(flagged, KEYS, "lines")
     return counts.withColumnRenamed("lines", "holdout_lines")
 

@@ -8,7 +8,8 @@ unseen keys, predicts one unrounded demand per request and writes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,16 @@ FORECAST_FILE_EXPORT_SQL = (
     "SELECT request_id AS id, product_id_median AS demand FROM (" + PRODUCT_MEDIAN_FORECAST_SQL + ")")
 
 
+@contextmanager
+def _kept(training: DataFrame) -> Iterator[DataFrame]:
+    """The columns a model job needs, kept while it fits, so repeated deliveries are removed only once."""
+    lines = training.select("line_id", *KEYS, TARGET).persist()
+    try:
+        yield lines
+    finally:
+        lines.unpersist()
+
+
 def _encoded_training(training: DataFrame, stats: Sequence[str]):
     model = QuantileTargetEncoder(KEYS, TARGET, stats).fit(training)
     names = feature_names(KEYS, stats)
@@ -91,15 +102,17 @@ def _encoded_training(training: DataFrame, stats: Sequence[str]):
 
 def fit_tree_job(training: DataFrame, stats: Sequence[str] = QUARTILE_RANGE_STATS, **params):
     """Encoder and regression tree fitted on training lines."""
-    encoder, train, names = _encoded_training(training, stats)
-    return encoder, fit_tree(train, names, TARGET, **params), names
+    with _kept(training) as lines:
+        encoder, train, names = _encoded_training(lines, stats)
+        return encoder, fit_tree(train, names, TARGET, **params), names
 
 
 def fit_forest_job(training: DataFrame, seed: int = JITTER_SEED, **params):
     """Median encoder and forest fitted on jittered training features."""
-    encoder, train, names = _encoded_training(training, MEDIAN_STATS)
-    noisy = jitter(train, dict(zip(names, KEYS)), "line_id", seed, JITTER_WIDTH)
-    return encoder, fit_forest(noisy, names, TARGET, **params), names
+    with _kept(training) as lines:
+        encoder, train, names = _encoded_training(lines, MEDIAN_STATS)
+        noisy = jitter(train, dict(zip(names, KEYS)), "line_id", seed, JITTER_WIDTH)
+        return encoder, fit_forest(noisy, names, TARGET, **params), names
 
 
 def _score(encoder, model, names, requests: DataFrame) -> DataFrame:
@@ -131,8 +144,9 @@ def quantile_tree_forecast(spark: SparkSession, data_dir: str, output: str | Non
 
 def boosted_tree_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Gradient-boosted regression trees on the twenty-five quantile features."""
-    encoder, train, names = _encoded_training(training_lines(read_history(spark, data_dir)), FIVE_QUANTILE_STATS)
-    model = fit_boosted(train, names, TARGET)
+    with _kept(training_lines(read_history(spark, data_dir))) as lines:
+        encoder, train, names = _encoded_training(lines, FIVE_QUANTILE_STATS)
+        model = fit_boosted(train, names, TARGET)
     scored = _score(encoder, model, names, read_requests(spark, data_dir))
     return _write_and_read(spark, scored, _output(spark, "boosted_tree_forecast", output))
 
@@ -150,6 +164,12 @@ def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return importances(spark, model, names)
 
 
+def quantile_tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each of the twenty-five features in the tree of the quantile tree forecast."""
+    _, model, names = fit_tree_job(training_lines(read_history(spark, data_dir)), FIVE_QUANTILE_STATS)
+    return importances(spark, model, names)
+
+
 def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each of the five median features in the forest of the forest forecast."""
     _, model, names = fit_forest_job(training_lines(read_history(spark, data_dir)))
@@ -172,8 +192,9 @@ def _rmse(name: str, scored: DataFrame, pred: str, label: str = TARGET) -> DataF
 
 def model_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout RMSE on the last week of the baselines, the tree and the forest fitted on earlier weeks."""
-    fit, holdout, _ = last_week_split(training_lines(read_history(spark, data_dir)))
-    holdout = holdout.select("line_id", *KEYS, TARGET)
+    # Copies share their week, so weeks are split first: that filter reaches the scan.
+    fit, holdout, _ = last_week_split(read_history(spark, data_dir).where(F.col(TARGET).isNotNull()))
+    fit, holdout = training_lines(fit), training_lines(holdout).select("line_id", *KEYS, TARGET)
     mean = fit.agg(F.avg(F.col(TARGET).cast("double"))).first()[0]
     rows = [_rmse("training_mean", holdout.withColumn("_p", F.lit(float(mean))), "_p")]
     prod = product_medians(fit).transform(holdout)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.schemas import HISTORY_SCHEMA, TARGET
+from weekcast.schemas import TARGET
 
 
 def distinct_lines(history: DataFrame, key: str = "line_id") -> DataFrame:
@@ -27,15 +27,13 @@ def training_lines(history: DataFrame, target: str = TARGET, key: str = "line_id
 def fold_copies(history: DataFrame, key: str = "line_id") -> DataFrame:
     """One row per line id with a boolean ``_consistent``: true when all copies agree.
 
-    Exact copies collapse first, in a distinct over all columns whose partial
-    aggregate drops repeated copies before the shuffle, so a line delivered
-    many times costs at most one row per input partition. The distinct
-    contents are then counted per line id; more than one means two copies
-    disagree (nulls and NaN group as equal). Each of the two shuffles carries
-    about one row width. The columns hold the line's values when consistent.
+    One shuffle brings the copies of a line together. Exact copies collapse in
+    a distinct over all columns, and the distinct contents are then counted per
+    line id; more than one means two copies disagree (nulls and NaN group as
+    equal). The columns hold the line's values when consistent.
     """
     others = [c for c in history.columns if c != key]
-    folded = history.dropDuplicates().groupBy(key).agg(
+    folded = history.repartition(key).dropDuplicates().groupBy(key).agg(
         F.count(F.lit(1)).alias("_contents"), *[F.first(c).alias(c) for c in others])
     return folded.select(F.col(key), *others, (F.col("_contents") == 1).alias("_consistent"))
 
@@ -80,11 +78,6 @@ def write_clean_history(history: DataFrame, path: str, key: str = "line_id") ->
     folded.drop("_consistent").write.mode("overwrite").parquet(path)
 
 
-def history_columns() -> list[str]:
-    """Column names of the history table in declared order."""
-    return [f.name for f in HISTORY_SCHEMA.fields]
-
-
 def last_week_split(lines: DataFrame, week: str = "week") -> tuple[DataFrame, DataFrame, int]:
     """Split lines into (fit, holdout, holdout week): the last week present is held out."""
     last = lines.agg(F.max(week)).first()[0]
