@@ -112,7 +112,7 @@ def test_repeated_passages_count_once_per_word():
 
 
 def test_failing_lines_go_and_prose_stays(spark, docs, no_docs):
-    prose = " ".join(f"Story {i} tells in plain words what happened in year {i}, and ends well." for i in range(5))
+    prose = " ".join(f"Story {i} tells in {i} plain words what happened {i} years ago, and ends well." for i in range(5))
     menu = "Home | News | Sport | Weather | Contact"
     rows = [(1, f"{menu}\n{prose}\nWe use cookies."), (2, f"{menu}\n" + "\n".join(f"A{i} | B | C | D | E | F" for i in range(30)))]
     kept = cleaning.clean_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
