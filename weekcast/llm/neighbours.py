@@ -26,10 +26,10 @@ BLOCK = 4_096            # vectors, or queries, of a partition that one task com
 def _nearest(vectors: np.ndarray, count: int) -> np.ndarray:
     """Rows of the ``count`` largest inner products of each row, itself excluded."""
     found = []
-    for start in range(0, len(vectors), 1_000):
-        scores = vectors[start:start + 1_000] @ vectors.T
+    for start in range(0, len(vectors), 200):
+        scores = vectors[start:start + 200] @ vectors.T
         scores[np.arange(len(scores)), np.arange(start, start + len(scores))] = -np.inf
-        found.append(np.argpartition(-scores, count - 1, axis=1)[:, :count])
+        found.append(np.argpartition(scores, -count, axis=1)[:, -count:].copy())  # a view would keep the block
     return np.concatenate(found)
 
 
