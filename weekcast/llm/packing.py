@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weekcast.llm.common import read_table
-from weekcast.llm.tokens import TextEncoder, tokenizer_file
+from weekcast.llm.tokens import shared_encoder, tokenizer_file
 
 #: Windows of tokens that a task gathers before it places them.
 BLOCK_WINDOWS = 2_000
@@ -82,7 +82,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, end
     ] + [T.StructField("ids", T.BinaryType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path, end_id)
+        encoder = shared_encoder(tokenizer_path, end_id)
         windows = OpenWindows(window, first_id=TaskContext.get().partitionId() << 32)
         pieces, waiting = [], 0
         for batch in batches:

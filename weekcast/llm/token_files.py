@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weekcast.llm.common import read_table
-from weekcast.llm.tokens import TextEncoder, tokenizer_file
+from weekcast.llm.tokens import shared_encoder, tokenizer_file
 from weekcast.session import job_dir
 
 STRIPE_BYTES = 64 << 20
@@ -38,7 +38,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                            T.StructField("ids", T.ArrayType(T.IntegerType(), False))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, total = TextEncoder(tokenizer_path, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, total = shared_encoder(tokenizer_path, end_id), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 500):  # bounds what a batch of ids takes
                 some = batch.slice(at, 500)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -27,13 +28,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@lru_cache(maxsize=2)
+def shared_encoder(path: str, end_id: int | None = None) -> TextEncoder:
+    """One encoder for all tasks that a Python worker runs, so that later tasks find its words cached."""
+    return TextEncoder(path, end_id)
+
+
 class TextEncoder:
     """Encodes texts to the ids a byte-level BPE tokenizer gives, each distinct word only once.
 
     ``max_words`` bounds the cache's memory; a full cache starts afresh, which costs time, never ids.
     """
 
-    def __init__(self, path: str, end_id: int | None = None, max_words: int = 1_500_000):
+    def __init__(self, path: str, end_id: int | None = None, max_words: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.merges = Tokenizer(self.tokenizer.model)  # merges alone: no normalizer, no text pattern
         self.folds = self._encode([" A"]) == self._encode(["a"])  # case and spaces do not matter
@@ -51,14 +58,14 @@ class TextEncoder:
             return self._encode([text])[0]
         first, *words = _BEFORE_WORD.split(text) if _SPACES.search(text) else text.split(" ")
         known = self.words
-        new = {word for word in words if word not in known}
-        if new:
-            if len(known) + len(new) > self.max_words:
-                known.clear()
-                self.parts.clear()
-                new = set(words)
-            self._learn(new)
-        return self._encode([first])[0] + b"".join([known[word] for word in words])
+        if len(known) > self.max_words:
+            known.clear()
+            self.parts.clear()
+        ids = list(map(known.get, words))
+        if None in ids:
+            self._learn({word for word, found in zip(words, ids) if found is None})
+            ids = [known[word] if found is None else found for word, found in zip(words, ids)]
+        return self._encode([first])[0] + b"".join(ids)
 
     def _learn(self, words: set[str]) -> None:
         """Cache the ids of each word with the space before it, encoding each run of letters once."""
