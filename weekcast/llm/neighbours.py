@@ -170,41 +170,44 @@ def nearest_neighbours(vectors: DataFrame, is_query, top: int = 20, id_col: str
         for batch in batches:
             yield pd.Series(index.value.home(_matrix(batch)), dtype="int32")
 
-    asked = written(queries.select("vector").distinct().select(F.xxhash64("vector").alias("hash"), "vector",
-                                                               F.explode(probes("vector")).alias("part")), "queries")
+    # One query of each vector asks for all of its copies.
+    askers = written(queries.groupBy("vector").agg(F.min("id").alias("asker")), "askers")
+    asked = written(askers.select("asker", F.xxhash64("vector").alias("hash"), "vector",
+                                  F.explode(probes("vector")).alias("part")), "queries")
     held = written(distinct.select("ids", "vector", F.xxhash64("vector").alias("hash"), home("vector").alias("part")), "partitions")
     blocks = held.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("held_blocks")).join(
         asked.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("asked_blocks")), "part")
     blocks = F.broadcast(blocks)  # at most 256 partitions
     every = "explode(sequence(0L, {} - 1))"
-    left = asked.join(blocks, "part").select("part", "vector", F.pmod("hash", "asked_blocks").alias("asked_block"),
+    left = asked.join(blocks, "part").select("part", "asker", "vector", F.pmod("hash", "asked_blocks").alias("asked_block"),
                                              F.expr(every.format("held_blocks")).alias("held_block"))
     right = held.join(blocks, "part").select("part", "vector", "ids", F.pmod("hash", "held_blocks").alias("held_block"),
                                              F.expr(every.format("asked_blocks")).alias("asked_block"))
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or held.empty:
-            return pd.DataFrame({"vector": [], "ids": [], "score": []})
+            return pd.DataFrame({"asker": [], "ids": [], "score": []})
         candidates, found = _matrix(held["vector"]), []
         for start in range(0, len(asked), 500):
-            some = asked["vector"].iloc[start:start + 500]
-            scores = _matrix(some) @ candidates.T
+            some = asked.iloc[start:start + 500]
+            scores = _matrix(some["vector"]) @ candidates.T
             keep = min(top + 1, scores.shape[1])
             # Those that tie with the last one kept stay too: the smaller id decides later.
             least = np.partition(scores, -keep, axis=1)[:, -keep]
             row, column = np.nonzero(scores >= least[:, None])
-            found.append(pd.DataFrame({"vector": some.to_numpy()[row], "ids": held["ids"].to_numpy()[column],
+            found.append(pd.DataFrame({"asker": some["asker"].to_numpy()[row], "ids": held["ids"].to_numpy()[column],
                                        "score": scores[row, column]}))
         return pd.concat(found)
 
     keys = ["part", "held_block", "asked_block"]
-    kind, id_kind = (rows.schema[name].dataType.simpleString() for name in ("vector", "id"))
+    id_kind = rows.schema["id"].dataType.simpleString()
     near = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
-        compare, f"vector {kind}, ids array<{id_kind}>, score double")
+        compare, f"asker {id_kind}, ids array<{id_kind}>, score double")
     by_score = [F.desc("score"), F.asc("id")]
-    best = near.select("vector", "score", F.explode("ids").alias("id")).withColumn(
-        "place", F.row_number().over(Window.partitionBy("vector").orderBy(*by_score))).where(F.col("place") <= top + 1)
-    lists = best.groupBy("vector").agg(F.sort_array(F.collect_list(F.struct("place", "id", "score"))).alias("near"))
+    best = near.select("asker", "score", F.explode("ids").alias("id")).withColumn(
+        "place", F.row_number().over(Window.partitionBy("asker").orderBy(*by_score))).where(F.col("place") <= top + 1)
+    lists = best.groupBy("asker").agg(F.sort_array(F.collect_list(F.struct("place", "id", "score"))).alias("near")).join(
+        askers, "asker")
     # Each query row takes its vector's list without itself.
     own = queries.withColumnRenamed("id", "query_id").join(lists, "vector").select("query_id", F.posexplode(F.slice(F.filter(
         "near", lambda one: one["id"] != F.col("query_id")), 1, top)).alias("rank", "one"))
