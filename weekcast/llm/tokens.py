@@ -40,7 +40,7 @@ class TextEncoder:
     ``max_words`` bounds the cache's memory; a full cache starts afresh, which costs time, never ids.
     """
 
-    def __init__(self, path: str, end_id: int | None = None, max_words: int = 1_000_000):
+    def __init__(self, path: str, end_id: int | None = None, max_words: int = 400_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.merges = Tokenizer(self.tokenizer.model)  # merges alone: no normalizer, no text pattern
         self.folds = self._encode([" A"]) == self._encode(["a"])  # case and spaces do not matter
