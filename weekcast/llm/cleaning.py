@@ -87,6 +87,8 @@ def quality_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
         for texts in batches:
             yield pd.DataFrame([assess(text) for text in texts], columns=names)
 
+    # Called non-deterministic, so that a filter on the verdict does not assess each text a second time.
+    assessed = assessed.asNondeterministic()
     return docs.select(F.struct("*").alias("row"), assessed(F.col(text_col)).alias("quality"))
 
 
