@@ -10,6 +10,9 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
+# Spark runs a task on every core; the library's own threads would only compete with them.
+os.environ["TOKENIZERS_PARALLELISM"] = "false"
+
 # Text borders that no token crosses in tokenizers with GPT-style or word patterns: before a space
 # that a word follows, and between letters, plain punctuation and a line feed.
 _BEFORE_WORD = re.compile(r" (?=\S)")
