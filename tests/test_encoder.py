@@ -90,6 +90,17 @@ def test_salted_lookup_equals_broadcast_lookup(spark):
     assert sorted(small.collect()) == sorted(salted.collect())
 
 
+def test_large_key_sets_are_joined_first(spark):
+    rows = [(i, i % 2, i) for i in range(20)]
+    train = spark.createDataFrame(rows, "client_id long, channel_id long, demand long")
+    keys = ("channel_id", "client_id")
+    encoded = QuantileTargetEncoder(keys, "demand", ("median",), broadcast_rows=5).fit(train).transform(train)
+    assert encoded.columns == [*train.columns, "channel_id_median", "client_id_median"]
+    plan = encoded._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert "broadcast" in joins[0] and "broadcast" not in joins[-1]  # the innermost join comes last
+
+
 def test_jitter_factors_are_repeatable_and_bounded(spark):
     df = spark.createDataFrame([(i, float(i % 5)) for i in range(500)], "line_id long, x double")
     a = jitter(df, {"x": "client_id"}, "line_id").withColumnRenamed("x", "jx").join(df, "line_id")

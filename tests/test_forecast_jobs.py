@@ -28,6 +28,12 @@ def test_learned_forecast_laws(spark, small_dir, scratch, job):
     assert again.count() == len(ids)
 
 
+def test_cap_keeps_the_first_requests(spark, small_dir, scratch):
+    capped = forecasts.capped_tree_forecast(spark, small_dir, cap=100, output=f"{scratch}/capped")
+    ids = sorted(r["request_id"] for r in read_requests(spark, small_dir).select("request_id").collect())
+    assert sorted(r["id"] for r in capped.collect()) == ids[:100]
+
+
 def test_boosted_forecast_is_repeatable(spark, small_dir, scratch):
     a = forecasts.boosted_tree_forecast(spark, small_dir, output=f"{scratch}/a").toPandas().sort_values("id")
     b = forecasts.boosted_tree_forecast(spark, small_dir, output=f"{scratch}/b").toPandas().sort_values("id")

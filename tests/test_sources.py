@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import types as T
 
+from tests.oracle import assert_same_rows
 from weekcast.__main__ import available_jobs
+from weekcast.plans.statistics import category_summary
 from weekcast.schemas import HISTORY_SCHEMA
 from weekcast.sources.csv import read_csv_table, read_forecast_csv, write_forecast_csv
 from weekcast.sources.tables import SchemaMismatch, check_schema, read_history
@@ -37,6 +39,11 @@ def test_csv_with_columns_out_of_order_fails(spark, scratch):
         read_csv_table(spark, f"{scratch}/c", schema).collect()
 
 
+def test_csv_tables_give_the_same_statistics(spark, small_dir, scratch):
+    read_history(spark, small_dir).write.option("header", True).csv(f"{scratch}/demand_history.csv")
+    assert_same_rows(category_summary(spark, scratch).toPandas(), category_summary(spark, small_dir).toPandas())
+
+
 def test_command_line_lists_every_job():
     jobs = available_jobs()
     for name in ("category_summary", "quantile_features", "tree_forecast", "extract_ingest", "sales_profile"):

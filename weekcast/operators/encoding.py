@@ -163,7 +163,8 @@ class QuantileTargetEncoderModel(Model):
         plan = self._lookup_plan()
         salts = self.salts or max(8, int(dataset.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         out = dataset
-        for key in self.keys:
+        # Large key sets first: their joins shuffle the rows, which then carry no other key's features yet.
+        for key in sorted(self.keys, key=lambda key: plan["counts"].get(key, 0) <= self.broadcast_rows):
             out = left_lookup(out, self.key_table(key), key, "_k", plan["counts"].get(key, 0),
                               plan["hot"].get(key, ()), self.broadcast_rows, salts)
         extra = {}
@@ -177,4 +178,5 @@ class QuantileTargetEncoderModel(Model):
                     extra[name] = F.when(missing, F.lit(plan["fallbacks"][self.fallback[s]])).otherwise(
                         F.col(name))
         out = out.withColumns(extra) if extra else out
-        return out.drop(*[f"_lines_{k}" for k in self.keys])
+        flagged = [f"{key}_fallback" for key in self.keys] if flags else []
+        return out.select(*dataset.columns, *feature_names(self.keys, self.stats), *flagged)

@@ -22,7 +22,7 @@ from weekcast.operators.encoding import (
     feature_names,
 )
 from weekcast.operators.jitter import jitter
-from weekcast.operators.models import fit_boosted, fit_forest, fit_tree, importances, predict, stump
+from weekcast.operators.models import assemble, fit_boosted, fit_forest, fit_tree, importances, predict, stump
 from weekcast.plans._sql import TRAINING_LINES
 from weekcast.plans.encodings import DEFAULT_CAP, capped_requests, capped_training
 from weekcast.schemas import KEYS, TARGET
@@ -201,8 +201,6 @@ def model_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     rows.append(_rmse("product_median", prod, "product_id_median"))
     for name, job in (("tree", fit_tree_job), ("forest", fit_forest_job)):
         encoder, model, names = job(fit)
-        from weekcast.operators.models import assemble
-
         scored = model.transform(assemble(encoder.transform(holdout).select(TARGET, *names), names))
         rows.append(_rmse(name, scored, "prediction"))
     out = rows[0]

@@ -1,4 +1,4 @@
-"""Declared-schema reads of the input tables.
+"""Declared-schema reads of the input tables, from Parquet or comma-separated files.
 
 A table is read with the schema the jobs expect. Before the read, the schema
 stored in the Parquet footers is compared with the declared one (names, order
@@ -8,10 +8,12 @@ columns.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from weekcast.schemas import EXTRACT_LINE_SCHEMA, HISTORY_SCHEMA, REQUEST_SCHEMA
+from weekcast.sources.csv import read_csv_table
 
 
 class SchemaMismatch(ValueError):
@@ -41,14 +43,24 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
+def read_either(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """Table ``name`` from ``<name>.parquet`` or, where that is missing, from ``<name>.csv`` with a header."""
+    try:
+        return read_declared(spark, table_path(data_dir, name), schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_csv_table(spark, f"{data_dir.rstrip('/')}/{name}.csv", schema)
+
+
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery history (``demand_history``) with its declared schema."""
-    return read_declared(spark, table_path(data_dir, "demand_history"), HISTORY_SCHEMA)
+    return read_either(spark, data_dir, "demand_history", HISTORY_SCHEMA)
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast requests (``demand_requests``) with their declared schema."""
-    return read_declared(spark, table_path(data_dir, "demand_requests"), REQUEST_SCHEMA)
+    return read_either(spark, data_dir, "demand_requests", REQUEST_SCHEMA)
 
 
 def read_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
