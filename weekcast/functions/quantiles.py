@@ -1,4 +1,4 @@
-"""Exact quantile expressions.
+"""Names and levels of the quantile statistics.
 
 Quantiles are exact and interpolated linearly at position (n-1)*q of the sorted
 values. ``percentile`` with a frequency column lets a quantile be computed from
@@ -9,9 +9,6 @@ number of distinct values, not its number of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Statistic name -> quantile level, in the order features are produced.
 QUANTILE_LEVELS: dict[str, float] = {
     "p5": 0.05,
@@ -30,17 +27,3 @@ FEATURE_SUFFIX: dict[str, str] = {
     "p95": "95pct",
     "demand_range": "range",
 }
-
-
-def weighted_quantiles(value, levels: list[float], weight=None) -> Column:
-    """Array of exact quantiles of ``value`` repeated ``weight`` times (nulls ignored)."""
-    v = F.col(value) if isinstance(value, str) else value
-    w = F.lit(1) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    return F.percentile(v, [float(q) for q in levels], w)
-
-
-def weighted_median(value, weight=None) -> Column:
-    """Exact median (mean of the two middle values for an even count)."""
-    v = F.col(value) if isinstance(value, str) else value
-    w = F.lit(1) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    return F.percentile(v, 0.5, w)

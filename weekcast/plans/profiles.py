@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weekcast.functions.calendar import loaded_late
 from weekcast.operators.checks import weekly_lateness
 from weekcast.operators.profile import grouped_median, median_series
-from weekcast.operators.stats import summarize_histogram, value_histogram
+from weekcast.operators.stats import value_histogram
 from weekcast.plans._sql import DISTINCT_LINES
 from weekcast.session import job_dir
 from weekcast.sources.history import distinct_lines
@@ -155,5 +155,3 @@ LATE_LINE_EFFECT_SQL = f"WITH {DISTINCT_LINES}, flagged AS (SELECT *, loaded_at
     f"FROM flagged GROUP BY week"
     for m in LATE_MEASURES
 )
-
-__all__ = ["summarize_histogram"]

@@ -9,7 +9,6 @@ forecast files carry.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weekcast.operators.checks import history_checks, request_checks
 from weekcast.operators.row_ids import dense_ids, first_rows as take_first
@@ -118,5 +117,3 @@ def dense_line_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 DENSE_LINE_IDS_SQL = (
     "SELECT line_id, (row_number() OVER (ORDER BY line_id) - 1)::BIGINT AS id "
     "FROM (SELECT DISTINCT line_id FROM demand_history)")
-
-__all__ = ["F"]
