@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("demand_history", "demand_requests", "extract_lines")
+TABLES = ("demand_history", "demand_requests", "demand_outcomes", "extract_lines")
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:

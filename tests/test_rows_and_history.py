@@ -6,11 +6,15 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.oracle import assert_same_rows
 from weekcast.operators.checks import history_checks, request_checks
 from weekcast.operators.row_ids import dense_ids, first_rows
+from weekcast.plans.quality import history_load, history_load_bucketed
 from weekcast.schemas import HISTORY_SCHEMA
-from weekcast.sources.history import load_history
+from weekcast.sources.history import ConflictingCopies, load_history, save_bucketed_history
+from weekcast.sources.tables import read_history
 
 T0 = dt.datetime(2026, 1, 26, 6, 0, tzinfo=dt.timezone.utc)
 
@@ -79,3 +83,16 @@ def test_clean_write_keeps_earlier_load_on_conflict(spark, scratch):
     with pytest.raises(ConflictingCopies):
         write_clean_history(spark.createDataFrame([_line(1), _line(1, demand=7)], HISTORY_SCHEMA), path)
     assert sorted(r["line_id"] for r in spark.read.parquet(path).collect()) == [1, 2]
+
+
+def test_bucketed_history_is_grouped_without_a_shuffle(spark, small_dir):
+    want = history_load(spark, small_dir).toPandas()
+    for buckets in (3, 4):
+        found = history_load_bucketed(spark, small_dir, table="bucketed_lines", buckets=buckets)
+        assert_same_rows(found.toPandas(), want)
+    plan = found.groupBy("line_id").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    changed = read_history(spark, small_dir).withColumn("demand", F.col("demand") + 1)
+    with pytest.raises(ConflictingCopies):
+        save_bucketed_history(changed.union(read_history(spark, small_dir)), "bucketed_lines", "unused")
+    assert spark.table("bucketed_lines").count() == len(want)

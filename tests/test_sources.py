@@ -32,13 +32,23 @@ def test_forecast_csv_round_trip_and_replace(spark, scratch):
     assert back == sorted(rows)
 
 
-def test_csv_with_columns_out_of_order_fails(spark, scratch):
+def test_csv_columns_bind_by_name(spark, scratch):
     spark.createDataFrame([(1.5, 7)], "demand double, id long").write.option("header", True).csv(f"{scratch}/c")
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("demand", T.DoubleType())])
-    with pytest.raises(Exception):
+    assert read_csv_table(spark, f"{scratch}/c", schema).collect() == [(7, 1.5)]
+    with pytest.raises(ValueError, match="lacks week"):
+        read_csv_table(spark, f"{scratch}/c", T.StructType(schema.fields + HISTORY_SCHEMA.fields[1:2]))
+    with pytest.raises(Exception, match="header"):  # another file with another order
+        spark.createDataFrame([(7, 1.5)], "id long, demand double").write.mode("append").option("header", True).csv(f"{scratch}/c")
         read_csv_table(spark, f"{scratch}/c", schema).collect()
 
 
+def test_forecast_with_columns_out_of_order_fails(spark, scratch):
+    spark.createDataFrame([(1.5, 7)], "demand double, id long").write.option("header", True).csv(f"{scratch}/c")
+    with pytest.raises(Exception):
+        read_forecast_csv(spark, f"{scratch}/c").collect()
+
+
 def test_csv_tables_give_the_same_statistics(spark, small_dir, scratch):
     read_history(spark, small_dir).write.option("header", True).csv(f"{scratch}/demand_history.csv")
     assert_same_rows(category_summary(spark, scratch).toPandas(), category_summary(spark, small_dir).toPandas())

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
 from weekcast.operators.encoding import MEDIAN_STATS, QuantileTargetEncoder
 from weekcast.operators.stats import SUMMARY_STATS, category_summary
+from weekcast.plans.encodings import quantile_features
 from weekcast.plans.profiles import profile_table
 from weekcast.schemas import KEYS
 from weekcast.sources.extracts import accepted_rows, classify_lines
 from weekcast.sources.history import load_history, training_lines
 from weekcast.sources.tables import read_extract_lines, read_history, read_requests
+from weekcast.streaming import scoring
 from weekcast.streaming.extracts import run_extract_stream
 from weekcast.streaming.history import (
     MergeConflict,
@@ -23,7 +26,8 @@ from weekcast.streaming.history import (
     run_summary_stream,
     run_weekly_watermark_stream,
 )
-from weekcast.streaming.scoring import run_scoring_stream
+from weekcast.streaming.scoring import encode_batch, run_feature_stream, run_scoring_stream
+from weekcast.streaming.versions import publish, read_latest
 
 
 def _land(df, path, files):
@@ -36,10 +40,10 @@ def test_profile_and_summary_streams_match_batch(spark, odd_dir, scratch):
     # Land every line twice, in different files, so copies meet across batches.
     src = _land(history.unionByName(history), f"{scratch}/landing", 6)
     run_profile_stream(spark, src, f"{scratch}/profile", f"{scratch}/cp1", files_per_batch=2)
-    assert_same_rows(spark.read.parquet(f"{scratch}/profile").toPandas(), profile_table(history).toPandas())
+    assert_same_rows(read_latest(spark, f"{scratch}/profile").toPandas(), profile_table(history).toPandas())
     run_summary_stream(spark, src, f"{scratch}/stats", f"{scratch}/cp2", files_per_batch=2)
     want = category_summary(training_lines(history), KEYS, "demand", SUMMARY_STATS)
-    assert_same_rows(spark.read.parquet(f"{scratch}/stats").toPandas(), want.toPandas())
+    assert_same_rows(read_latest(spark, f"{scratch}/stats").toPandas(), want.toPandas())
 
 
 def test_merge_stream_equals_load_and_is_idempotent(spark, small_dir, scratch):
@@ -97,6 +101,31 @@ def test_weeks_close_by_load_time_whatever_the_batches(spark, small_dir, scratch
     for files in (2, 5):
         src = _land(history, f"{scratch}/landing{files}", files)
         run_weekly_watermark_stream(spark, src, f"{scratch}/weekly{files}", f"{scratch}/cp{files}")
-        found.append(spark.read.parquet(f"{scratch}/weekly{files}").orderBy("week").collect())
+        found.append(read_latest(spark, f"{scratch}/weekly{files}").orderBy("week").collect())
     assert [row["lines"] for row in found[0]] == [685, 735, 670, 699, 699, 705, 721]
     assert found[0] == found[1]
+
+
+def test_feature_stream_takes_new_statistics_and_resumes(spark, small_dir, scratch, monkeypatch):
+    requests = read_requests(spark, small_dir)
+    statistics = category_summary(training_lines(read_history(spark, small_dir)), KEYS, "demand", SUMMARY_STATS)
+    paths = [f"{scratch}/{name}" for name in ("statistics", "landing", "features", "checkpoint")]
+    publish(statistics, paths[0], 9)
+    src = _land(requests, paths[1], 3)
+
+    def write_and_stop(*args):
+        encode_batch(*args)
+        if args[-1] == 1:
+            raise RuntimeError("stopped between a batch's write and its commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(scoring, "encode_batch", write_and_stop)
+        with pytest.raises(StreamingQueryException):
+            run_feature_stream(spark, *paths)
+    run_feature_stream(spark, *paths)
+    assert_same_rows(spark.read.parquet(paths[2]).drop("batch_id").toPandas(), quantile_features(spark, small_dir).toPandas())
+
+    publish(statistics.withColumn("median", F.lit(-1.0)), paths[0], 10)
+    requests.limit(5).write.mode("append").parquet(src)
+    run_feature_stream(spark, *paths)
+    assert spark.read.parquet(paths[2]).where("client_id_median = -1").count() == 5

@@ -11,14 +11,14 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from weekcast.plans import encodings, extracts, forecasts, profiles, quality, statistics
+from weekcast.plans import accuracy, encodings, extracts, forecasts, profiles, quality, refresh, statistics
 from weekcast.session import build_session
 
 
 def available_jobs() -> dict:
     """Public job functions of the plan modules, by name."""
     jobs = {}
-    for module in (statistics, encodings, profiles, quality, extracts, forecasts):
+    for module in (statistics, encodings, profiles, quality, extracts, forecasts, refresh, accuracy):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

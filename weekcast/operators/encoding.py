@@ -42,7 +42,7 @@ LEGACY_QUANTILE_FALLBACK: dict[str, str] = {"median": "median", "p5": "p5", "p25
 
 def feature_name(key: str, stat: str) -> str:
     """Feature column of one key and statistic, e.g. ``client_id_25pct``."""
-    return f"{key}_{FEATURE_SUFFIX[stat]}"
+    return f"{key}_{FEATURE_SUFFIX.get(stat, stat)}"
 
 
 def feature_names(keys: Sequence[str], stats: Sequence[str]) -> list[str]:
@@ -131,7 +131,7 @@ class QuantileTargetEncoderModel(Model):
         total = int(glob["lines"])
         fallbacks = {}
         for s in set(self.fallback.values()):
-            fallbacks[s] = float(glob[s])
+            fallbacks[s] = None if glob[s] is None else float(glob[s])
         counts = {r["key_name"]: int(r["rows"]) for r in
                   stats.groupBy("key_name").agg(F.count(F.lit(1)).alias("rows")).collect()}
         threshold = max(1, int(total * self.hot_share))

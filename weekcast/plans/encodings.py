@@ -21,8 +21,10 @@ from weekcast.operators.encoding import (
     QuantileTargetEncoder,
     QuantileTargetEncoderModel,
     feature_names,
+    materialize,
 )
 from weekcast.operators.jitter import jitter
+from weekcast.operators.leave_one_out import leave_one_out_medians
 from weekcast.operators.row_ids import first_rows
 from weekcast.plans._sql import DISTINCT_LINES, TRAINING_LINES, encode_sql
 from weekcast.schemas import KEYS, TARGET
@@ -64,6 +66,12 @@ MEDIAN_ENCODE_HISTORY_SQL = encode_sql("SELECT * FROM (WITH " + DISTINCT_LINES +
                                        "line_id", MEDIAN_STATS)
 
 
+def leave_one_out_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-key median demand of each training line over the other lines, so no line sees its own demand."""
+    lines = materialize(training_lines(read_history(spark, data_dir)).select("line_id", *KEYS, TARGET))
+    return leave_one_out_medians(lines, KEYS, TARGET).select("line_id", *feature_names(KEYS, MEDIAN_STATS))
+
+
 def median_encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-key median demand of every request, global median for null or unseen keys."""
     return encode_requests(spark, data_dir, MEDIAN_STATS)

@@ -25,9 +25,9 @@ from weekcast.operators.jitter import jitter
 from weekcast.operators.models import assemble, fit_boosted, fit_forest, fit_tree, importances, predict, stump
 from weekcast.plans._sql import TRAINING_LINES
 from weekcast.plans.encodings import DEFAULT_CAP, capped_requests, capped_training
-from weekcast.schemas import KEYS, TARGET
+from weekcast.schemas import HISTORY_SCHEMA, KEYS, REQUEST_SCHEMA, TARGET
 from weekcast.session import job_dir
-from weekcast.sources.csv import read_forecast_csv, write_forecast_csv
+from weekcast.sources.csv import read_csv_table, read_forecast_csv, write_forecast_csv
 from weekcast.sources.history import last_week_split, training_lines
 from weekcast.sources.tables import read_history, read_requests
 
@@ -115,6 +115,13 @@ def fit_forest_job(training: DataFrame, seed: int = JITTER_SEED, **params):
         return encoder, fit_forest(noisy, names, TARGET, **params), names
 
 
+def fit_boosted_job(training: DataFrame, **params):
+    """Encoder of five quantiles and boosted trees fitted on training lines."""
+    with _kept(training) as lines:
+        encoder, train, names = _encoded_training(lines, FIVE_QUANTILE_STATS)
+        return encoder, fit_boosted(train, names, TARGET, **params), names
+
+
 def _score(encoder, model, names, requests: DataFrame) -> DataFrame:
     features = encoder.transform(requests.select("request_id", *KEYS))
     return predict(model, features, names, "request_id")
@@ -144,9 +151,7 @@ def quantile_tree_forecast(spark: SparkSession, data_dir: str, output: str | Non
 
 def boosted_tree_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Gradient-boosted regression trees on the twenty-five quantile features."""
-    with _kept(training_lines(read_history(spark, data_dir))) as lines:
-        encoder, train, names = _encoded_training(lines, FIVE_QUANTILE_STATS)
-        model = fit_boosted(train, names, TARGET)
+    encoder, model, names = fit_boosted_job(training_lines(read_history(spark, data_dir)))
     scored = _score(encoder, model, names, read_requests(spark, data_dir))
     return _write_and_read(spark, scored, _output(spark, "boosted_tree_forecast", output))
 
@@ -158,6 +163,17 @@ def forest_forecast(spark: SparkSession, data_dir: str, output: str | None = Non
     return _write_and_read(spark, scored, _output(spark, "forest_forecast", output))
 
 
+def csv_forest_forecast(spark: SparkSession, history_csv: str, requests_csv: str,
+                        output: str | None = None) -> DataFrame:
+    """The forest forecast from CSV files to a CSV folder ``id,demand``, returned with its median features."""
+    requests = read_csv_table(spark, requests_csv, REQUEST_SCHEMA)
+    encoder, model, names = fit_forest_job(training_lines(read_csv_table(spark, history_csv, HISTORY_SCHEMA)))
+    features = encoder.transform(requests.select(F.col("request_id").alias("id"), *KEYS))
+    forecast = model.transform(assemble(features, names)).select("id", *names, F.col("prediction").alias("demand"))
+    write_forecast_csv(forecast, _output(spark, "csv_forest_forecast", output))
+    return forecast
+
+
 def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each of the twenty features in the tree of the tree forecast."""
     _, model, names = fit_tree_job(training_lines(read_history(spark, data_dir)))

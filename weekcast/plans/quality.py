@@ -16,7 +16,7 @@ from weekcast.plans._sql import DISTINCT_LINES
 from weekcast.plans.profiles import _WEEK_START_SQL
 from weekcast.schemas import HISTORY_SCHEMA, KEYS
 from weekcast.session import job_dir
-from weekcast.sources.history import distinct_lines, write_clean_history
+from weekcast.sources.history import distinct_lines, save_bucketed_history, write_clean_history
 from weekcast.sources.tables import read_history, read_requests
 
 _COLUMNS = [f.name for f in HISTORY_SCHEMA.fields]
@@ -35,6 +35,17 @@ def history_load(spark: SparkSession, data_dir: str, output: str | None = None)
     return spark.read.schema(HISTORY_SCHEMA).parquet(path)
 
 
+def history_load_bucketed(spark: SparkSession, data_dir: str, table: str = "clean_history",
+                          buckets: int | None = None) -> DataFrame:
+    """Save the clean training table bucketed by line id in the catalog and return it.
+
+    It holds the rows of ``history_load``. Later jobs that look for repeated lines need not
+    redistribute it.
+    """
+    save_bucketed_history(read_history(spark, data_dir), table, job_dir(spark, table, fresh=True), buckets)
+    return spark.table(table)
+
+
 HISTORY_LOAD_SQL = f"WITH {DISTINCT_LINES}\nSELECT {', '.join(_COLUMNS)} FROM lines"
 
 

@@ -48,6 +48,14 @@ EXTRACT_LINE_SCHEMA = T.StructType(
     ]
 )
 
+OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("demand", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
+
 FORECAST_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),

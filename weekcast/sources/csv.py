@@ -1,8 +1,9 @@
-"""Comma-separated forecast files: a folder of part files with a header line ``id,demand``."""
+"""Comma-separated tables with a header line, and forecast folders with the header ``id,demand``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from weekcast.schemas import FORECAST_SCHEMA
 
@@ -24,7 +25,16 @@ def read_forecast_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("mode", "FAILFAST").csv(path))
 
 
-def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a CSV folder with a header and a declared schema; columns out of order are an error."""
-    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
-            .option("mode", "FAILFAST").csv(path))
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files with a header; columns bind by name, in any order.
+
+    Columns that ``schema`` lacks are left out. A missing column is an error, and so is a file whose
+    header differs from the other files'.
+    """
+    header = spark.read.option("header", True).csv(path).columns
+    if missing := set(schema.fieldNames()).difference(header):
+        raise ValueError(f"{path}: the header lacks {', '.join(sorted(missing))}")
+    stored = T.StructType([schema[name] if name in schema.fieldNames() else T.StructField(name, T.StringType())
+                           for name in header])
+    return (spark.read.schema(stored).option("header", True).option("enforceSchema", False)
+            .option("mode", "FAILFAST").csv(path).select(*schema.fieldNames()))

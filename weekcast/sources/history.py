@@ -24,7 +24,7 @@ def training_lines(history: DataFrame, target: str = TARGET, key: str = "line_id
     return distinct_lines(history.where(F.col(target).isNotNull()), key)
 
 
-def fold_copies(history: DataFrame, key: str = "line_id") -> DataFrame:
+def fold_copies(history: DataFrame, key: str = "line_id", partitions: int | None = None) -> DataFrame:
     """One row per line id with a boolean ``_consistent``: true when all copies agree.
 
     One shuffle brings the copies of a line together. Exact copies collapse in
@@ -33,7 +33,7 @@ def fold_copies(history: DataFrame, key: str = "line_id") -> DataFrame:
     equal). The columns hold the line's values when consistent.
     """
     others = [c for c in history.columns if c != key]
-    folded = history.repartition(key).dropDuplicates().groupBy(key).agg(
+    folded = history.repartition(*([partitions] if partitions else []), key).dropDuplicates().groupBy(key).agg(
         F.count(F.lit(1)).alias("_contents"), *[F.first(c).alias(c) for c in others])
     return folded.select(F.col(key), *others, (F.col("_contents") == 1).alias("_consistent"))
 
@@ -60,14 +60,12 @@ class ConflictingCopies(ValueError):
     """Two deliveries of one line id differ in content."""
 
 
-def write_clean_history(history: DataFrame, path: str, key: str = "line_id") -> None:
-    """Write the clean training table to ``path``, replacing an earlier load.
+def checked_lines(history: DataFrame, key: str = "line_id", partitions: int | None = None) -> DataFrame:
+    """One row per line id, computed once (checkpointed to the shared folder when one is set).
 
-    The folded lines are computed once (checkpointed to the shared folder when
-    one is set) and checked before the write starts: a conflict raises
-    ``ConflictingCopies`` and leaves whatever is at ``path`` untouched.
+    A line id with two different contents raises ``ConflictingCopies``.
     """
-    folded = fold_copies(history, key)
+    folded = fold_copies(history, key, partitions)
     if folded.sparkSession.sparkContext.getCheckpointDir():
         folded = folded.checkpoint(eager=True)
     else:
@@ -75,7 +73,29 @@ def write_clean_history(history: DataFrame, path: str, key: str = "line_id") ->
     bad = folded.where(~F.col("_consistent")).select(key).limit(1).collect()
     if bad:
         raise ConflictingCopies(f"line_id {bad[0][0]} carries two different contents")
-    folded.drop("_consistent").write.mode("overwrite").parquet(path)
+    return folded.drop("_consistent")
+
+
+def write_clean_history(history: DataFrame, path: str, key: str = "line_id") -> None:
+    """Write the clean training table to ``path``, replacing an earlier load.
+
+    Conflicting copies fail before the write starts and leave whatever is at ``path`` untouched.
+    """
+    checked_lines(history, key).write.mode("overwrite").parquet(path)
+
+
+def save_bucketed_history(history: DataFrame, table: str, path: str, buckets: int | None = None,
+                          key: str = "line_id") -> None:
+    """Save the clean training table in the catalog as ``table``, in ``buckets`` buckets by line id.
+
+    Jobs that group or join the table by line id then read it without a shuffle. The files go to
+    ``path``, a new folder for each load, and ``table`` then points there. Conflicting copies fail
+    before that and leave the earlier load in place. There are as many buckets as shuffle partitions
+    unless given; rows are already dealt to them, so each bucket is one file.
+    """
+    buckets = buckets or int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (checked_lines(history, key, buckets).write.bucketBy(buckets, key).sortBy(key).mode("overwrite")
+     .option("path", path).saveAsTable(table))
 
 
 def last_week_split(lines: DataFrame, week: str = "week") -> tuple[DataFrame, DataFrame, int]:

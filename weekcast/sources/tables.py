@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from weekcast.schemas import EXTRACT_LINE_SCHEMA, HISTORY_SCHEMA, REQUEST_SCHEMA
+from weekcast.schemas import EXTRACT_LINE_SCHEMA, HISTORY_SCHEMA, OUTCOME_SCHEMA, REQUEST_SCHEMA
 from weekcast.sources.csv import read_csv_table
 
 
@@ -63,6 +63,11 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_either(spark, data_dir, "demand_requests", REQUEST_SCHEMA)
 
 
+def read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand observed for the requests (``demand_outcomes``) with its declared schema."""
+    return read_either(spark, data_dir, "demand_outcomes", OUTCOME_SCHEMA)
+
+
 def read_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw extract text lines (``extract_lines``) with their declared schema."""
     return read_declared(spark, table_path(data_dir, "extract_lines"), EXTRACT_LINE_SCHEMA)
