@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from weekcast.llm.cleaning import clean_documents
 from weekcast.llm.common import read_table, written
 from weekcast.llm.mixing import mixed_documents
-from weekcast.llm.packing import packed_digest
+from weekcast.llm.packing import pack_documents
 from weekcast.llm.secrets import mask_secrets
 from weekcast.llm.simhash import drop_near_duplicates
+from weekcast.llm.tokens import tokenizer_file
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into training windows."""
-    return packed_digest(docs)
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [("quality rules", quality_rules), ("near duplicates", near_duplicates), ("secrets", secrets),

@@ -1,5 +1,8 @@
 """The pipeline's stages on odd rows."""
 
+import numpy as np
+from tokenizers import Tokenizer, decoders, models, pre_tokenizers, trainers
+
 import corpus_pipeline
 
 
@@ -11,3 +14,17 @@ def test_stages_keep_columns_and_take_empty_tables(spark, docs, no_docs):
             rows = found.cache()
         packed = corpus_pipeline.STAGES[-1][1](spark, rows, "")
         assert packed.count() >= rows.count()
+
+
+def test_windows_hold_every_token_of_their_documents(spark, tmp_path, monkeypatch):
+    letters = Tokenizer(models.BPE())  # one token for each byte
+    letters.pre_tokenizer, letters.decoder = pre_tokenizers.ByteLevel(add_prefix_space=False), decoders.ByteLevel()
+    letters.train_from_iterator([], trainers.BpeTrainer(
+        vocab_size=259, special_tokens=["<a>", "<b>", "<end>"], initial_alphabet=pre_tokenizers.ByteLevel.alphabet()))
+    letters.save(str(tmp_path / "word_bpe_49k.json"))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    texts = ["plain words " * 500, "Über ü\n\n two  spaces ", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = corpus_pipeline.packing(spark, rows, "").toPandas().sort_values(["doc_id", "start"])
+    packed = np.frombuffer(b"".join(found.ids), "<u4").tolist()
+    assert letters.decode(packed, skip_special_tokens=False) == "".join(f"{text or ''}<end>" for text in texts)
