@@ -93,6 +93,13 @@ def test_one_document_of_each_group_stays(docs, no_docs):
     assert simhash.drop_near_duplicates(no_docs).count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcdef"]
+    rows = [*((None, text) for text in texts[:3]), *((7, text) for text in texts[3:]), (None, texts[0]), (None, texts[3]), (8, texts[4])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.text, row.doc_id) for row in kept) == list(zip(texts, [None] * 3 + [7] * 3))
+
+
 def test_quality_counts_match_plain_python(docs):
     for row in cleaning.quality_rules(docs).collect():
         text, found = row.row.text or "", row.quality

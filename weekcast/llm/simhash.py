@@ -80,10 +80,11 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 3, max_distance: int = 3,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each document's id, fingerprint, row_key and component_id, the smallest id that links reach from it.
+    """Each document's id, fingerprint, row_key, component and component_id, the smallest id that links reach from it.
 
     Texts without words, null included, share fingerprint 0. Ids that are null do not count for
-    component_id unless a component has no other.
+    component_id unless a component has no other. ``component`` is a fingerprint of the component: it
+    tells components apart whose ids are null or repeated.
     """
     marked = written(docs.select(F.col(id_col).alias("id"), row_key(F.col(id_col), F.col(text_col)).alias("row_key"),
                                  fingerprints(F.col(text_col), words_per_shingle).alias("print")), "fingerprints")
@@ -91,17 +92,20 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 3, max_dista
     groups = connected_components(fingerprint_links(prints, max_distance)).withColumnRenamed("node", "print")
     members = prints.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
     firsts = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = members.join(firsts, "component").select("print", "component_id")
+    found = members.join(firsts, "component").select("print", "component", "component_id")
     return marked.join(found, "print").select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"),
-                                              "row_key", "component_id")
+                                              "row_key", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_distance: int = 3,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id; columns unchanged."""
+    """One document of each near-duplicate group, the one with the smallest id; columns unchanged.
+
+    A document without an id stays only if its whole group has none.
+    """
     groups = near_duplicate_groups(docs, words_per_shingle, max_distance, id_col, text_col)
-    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
-        F.min("row_key").alias("kept_key")).select("kept_key")
+    order = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), "row_key")
+    kept = groups.groupBy("component").agg(F.min(order).alias("first")).select(F.col("first.row_key").alias("kept_key"))
     rows = docs.select(F.struct("*").alias("row"), row_key(F.col(id_col), F.col(text_col)).alias("kept_key"))
     return rows.join(kept, "kept_key", "left_semi").dropDuplicates(["kept_key"]).select("row.*")
 
