@@ -1,6 +1,7 @@
 """Document operators against plain Python on small odd rows."""
 
 import hashlib
+import itertools
 import os
 import re
 import zlib
@@ -227,3 +228,13 @@ def test_language_backs_off_and_knows_what_it_cannot_tell(spark, docs, no_docs):
     assert language.identify_languages(docs, model).count() == docs.count()
     untaught = language.fit_language_model(no_docs)
     assert {row.lang_pred for row in language.identify_languages(docs, untaught).collect()} == {"und"}
+
+
+def test_a_rare_language_is_known_beside_a_large_one(spark):
+    # Made-up words of a large language: more than 200,000, all before Greek in the alphabet.
+    large = ["".join(letters) for letters in itertools.product("abcdefgh", repeat=6)]
+    rows = [(i, " ".join(large[i % 8::8]), "xx") for i in range(16)] + [(16, "το σπίτι και ο κήπος με λουλούδια", "el")]
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["el", "xx"]
+    asked = {"ο κήπος": "el", "σπιτικό": "el", large[0]: "xx", f"{large[7]} {large[-1]}": "xx"}
+    assert {text: model.predict(text)[0] for text in asked} == asked

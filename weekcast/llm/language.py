@@ -34,11 +34,13 @@ class LanguageModel:
         self.unseen = np.zeros((0, len(self.languages)))
 
     def _log_frequencies(self, counts: pd.DataFrame) -> tuple[dict[str, int], np.ndarray]:
+        """Row of each unit, and its log frequencies; a unit new to a language counts the same in all, however few texts it has."""
         rows = {unit: row for row, unit in enumerate(sorted(set(counts["unit"])))}
-        table = np.full((len(rows), len(self.languages)), 0.5)
+        table = np.zeros((len(rows), len(self.languages)))
         np.add.at(table, (counts["unit"].map(rows).to_numpy(int), counts["lang"].map(self.languages.index).to_numpy(int)),
                   counts["count"].to_numpy(float))
-        return rows, np.log(table / table.sum(axis=0)) if rows else table
+        totals = table.sum(axis=0)
+        return rows, np.log(table / totals + 0.5 / totals.max()) if rows else table
 
     def _backoff(self, word: str) -> np.ndarray:
         """Mean score of the longest known n-grams of an unseen word; zeros if it has none."""
@@ -76,12 +78,12 @@ class LanguageModel:
         return self.languages[best], float(chances[best] / chances.sum())
 
 
-def fit_language_model(labelled: DataFrame, documents: int = 4_000, units: int = 200_000, id_col: str = "doc_id",
-                       text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+def fit_language_model(labelled: DataFrame, documents: int = 4_000, id_col: str = "doc_id", text_col: str = "text",
+                       lang_col: str = "lang") -> LanguageModel:
     """Learn from about ``documents`` texts per language, chosen by a hash of their ids.
 
-    ``units`` bounds the words, and the n-grams, that the model keeps, the most frequent first. Rows
-    without a text or language teach nothing.
+    The model keeps every word and n-gram of these texts, so their number bounds its size. Rows without
+    a text or language teach nothing.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "lang is not null")
@@ -94,8 +96,7 @@ def fit_language_model(labelled: DataFrame, documents: int = 4_000, units: int =
     grams = marked.select("lang", "count", F.explode(F.expr(f"""flatten(transform(sequence(1, {LONGEST_GRAM}), size ->
         transform(sequence(1, greatest(length(word) - size + 1, 1)), start -> substring(word, start, size))))""")).alias("unit"))
     grams = grams.groupBy("lang", "unit").agg(F.sum("count").alias("count"))
-    top = [counts.orderBy(F.desc("count"), "unit", "lang").limit(units).toPandas() for counts in (words, grams)]
-    return LanguageModel(*top)
+    return LanguageModel(*[counts.toArrow().to_pandas(strings_to_categorical=True) for counts in (words, grams)])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
