@@ -31,6 +31,17 @@ def test_no_split_when_leaves_would_be_too_small(spark):
     assert importances(spark, model, ["x"]).collect()[0]["importance"] == 0.0
 
 
+def test_default_tree_is_deep_and_keeps_ten_lines_per_leaf(spark):
+    rng = random.Random(5)
+    # Each doubling of x has its own level, so the tree grows on one side only.
+    rows = [(i, float(2 ** (i // 12)), float(3 ** (i // 12) + rng.random())) for i in range(240)]
+    df = spark.createDataFrame(rows, "id long, x double, y double")
+    model = fit_tree(df, ["x"], "y")
+    leaves = predict(model, df, ["x"], "id").groupBy("demand").count().collect()
+    assert model.depth > 8 and min(leaf["count"] for leaf in leaves) >= 10
+    assert model.getMaxDepth() == 30 and model.getMaxBins() == 256
+
+
 def test_forest_predictions_within_label_range(spark):
     rng = random.Random(3)
     rows = [(i, float(rng.randint(0, 9)), float(rng.randint(0, 50))) for i in range(300)]

@@ -18,6 +18,9 @@ CASES = [
     (statistics, "client_median_demand"),
     (statistics, "key_cardinality"),
     (statistics, "hot_key_shares"),
+    (statistics, "changed_keys_by_week"),
+    (encodings, "as_of_features"),
+    (encodings, "nested_fallback_features"),
     (encodings, "median_encode_history"),
     (encodings, "median_encode_requests"),
     (encodings, "quartile_range_encode_history"),

@@ -153,12 +153,13 @@ class QuantileTargetEncoderModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.encode(dataset)
 
-    def encode(self, dataset: DataFrame, flags: bool = False, fill: bool = True) -> DataFrame:
+    def encode(self, dataset: DataFrame, flags: bool = False, fill: bool = True, counts: bool = False) -> DataFrame:
         """Add the feature columns to ``dataset``.
 
         With ``fill`` (the default) a null or unseen key takes the global
         fallbacks. With ``flags`` a boolean ``KEY_fallback`` column per key
-        tells which keys fell back.
+        tells which keys fell back. With ``counts`` a ``KEY_lines`` column per
+        key holds the number of training rows behind its statistics.
         """
         plan = self._lookup_plan()
         salts = self.salts or max(8, int(dataset.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -179,4 +180,5 @@ class QuantileTargetEncoderModel(Model):
                         F.col(name))
         out = out.withColumns(extra) if extra else out
         flagged = [f"{key}_fallback" for key in self.keys] if flags else []
+        flagged += [F.col(f"_lines_{key}").alias(f"{key}_lines") for key in self.keys] if counts else []
         return out.select(*dataset.columns, *feature_names(self.keys, self.stats), *flagged)

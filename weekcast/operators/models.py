@@ -39,8 +39,8 @@ def _fit(estimator, train: DataFrame, features: Sequence[str], label: str):
         data.unpersist()
 
 
-def fit_tree(train: DataFrame, features: Sequence[str], label: str, max_depth: int = 8,
-             max_bins: int = 64, min_rows: int = MIN_ROWS_PER_LEAF, seed: int = 42):
+def fit_tree(train: DataFrame, features: Sequence[str], label: str, max_depth: int = 30,
+             max_bins: int = 256, min_rows: int = MIN_ROWS_PER_LEAF, seed: int = 42):
     """One regression tree: squared error, all features at every split, ``min_rows`` per leaf."""
     est = DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=min_rows,
                                 impurity="variance", seed=seed, maxMemoryInMB=NODE_MEMORY_MB)

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekcast.operators.as_of import encode_as_of
 from weekcast.operators.checks import fallback_counts
 from weekcast.operators.encoding import (
     FIVE_QUANTILE_STATS,
@@ -25,8 +26,9 @@ from weekcast.operators.encoding import (
 )
 from weekcast.operators.jitter import jitter
 from weekcast.operators.leave_one_out import leave_one_out_medians
+from weekcast.operators.nested import nested_estimates
 from weekcast.operators.row_ids import first_rows
-from weekcast.plans._sql import DISTINCT_LINES, TRAINING_LINES, encode_sql
+from weekcast.plans._sql import DISTINCT_LINES, STAT_SQL, SUFFIX, TRAINING_LINES, encode_sql
 from weekcast.schemas import KEYS, TARGET
 from weekcast.sources.history import distinct_lines, last_week_split, training_lines
 from weekcast.sources.tables import read_history, read_requests
@@ -72,6 +74,54 @@ def leave_one_out_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return leave_one_out_medians(lines, KEYS, TARGET).select("line_id", *feature_names(KEYS, MEDIAN_STATS))
 
 
+def as_of_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five quantiles per key for each training line, over earlier weeks only: no line sees its own or later demand."""
+    lines = materialize(training_lines(read_history(spark, data_dir)).select("line_id", "week", *KEYS, TARGET))
+    return encode_as_of(lines, KEYS, TARGET, FIVE_QUANTILE_STATS).select("line_id", "week", *feature_names(KEYS, FIVE_QUANTILE_STATS))
+
+
+def _as_of_sql() -> str:
+    stats = ", ".join(f"{STAT_SQL[stat]}::DOUBLE AS {stat}" for stat in FIVE_QUANTILE_STATS)
+    weeks = "(SELECT DISTINCT week AS as_of FROM training)"
+    ctes = [TRAINING_LINES, f"general AS (SELECT as_of, {stats} FROM {weeks} JOIN training ON week < as_of GROUP BY as_of)"]
+    ctes += [f"s_{key} AS (SELECT as_of, {key}, {stats} FROM {weeks} JOIN training ON week < as_of GROUP BY ALL)" for key in KEYS]
+    values = ", ".join(f"coalesce(s_{key}.{stat}, general.{stat}) AS {key}_{SUFFIX[stat]}" for key in KEYS for stat in FIVE_QUANTILE_STATS)
+    joins = "\n".join(f"LEFT JOIN s_{key} ON s_{key}.as_of = t.week AND s_{key}.{key} = t.{key}" for key in KEYS)
+    return (f"WITH {', '.join(ctes)}\nSELECT t.line_id, t.week, {values}\nFROM training t "
+            f"LEFT JOIN general ON general.as_of = t.week\n{joins}")
+
+
+AS_OF_FEATURES_SQL = _as_of_sql()
+
+# From the broadest evidence to the narrowest.
+NESTED_KEYS = ("product_id", "channel_id", "depot_id", "route_id", "client_id")
+
+
+def nested_fallback_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median demand of ever narrower key combinations for every request, each blended with the wider one."""
+    requests = read_requests(spark, data_dir).select("request_id", *NESTED_KEYS)
+    found = nested_estimates(training_lines(read_history(spark, data_dir)), requests, NESTED_KEYS, TARGET)
+    return found.select("request_id", *[F.col(f"{key}_estimate").alias(f"{key.removesuffix('_id')}_estimate") for key in NESTED_KEYS],
+                        "matched_keys")
+
+
+def _nested_sql() -> str:
+    ctes = [TRAINING_LINES, "level0 AS (SELECT r.*, (SELECT median(demand)::DOUBLE FROM training) AS estimate0, 0 AS matched0 "
+            "FROM demand_requests r)"]
+    for level, _ in enumerate(NESTED_KEYS, 1):
+        keys = ", ".join(NESTED_KEYS[:level])
+        match = " AND ".join(f"l.{key} = s.{key}" for key in NESTED_KEYS[:level])
+        ctes.append(f"level{level} AS (SELECT l.*, CASE WHEN n > 0 THEN (n * m + 10 * estimate{level - 1}) / (n + 10) "
+                    f"ELSE estimate{level - 1} END AS estimate{level}, matched{level - 1} + (n IS NOT NULL)::INT AS matched{level} "
+                    f"FROM level{level - 1} l LEFT JOIN (SELECT {keys}, count(*) AS n, median(demand)::DOUBLE AS m FROM training "
+                    f"GROUP BY {keys}) s ON {match})")
+    names = ", ".join(f"estimate{level} AS {key.removesuffix('_id')}_estimate" for level, key in enumerate(NESTED_KEYS, 1))
+    return f"WITH {', '.join(ctes)}\nSELECT request_id, {names}, matched5 AS matched_keys FROM level5"
+
+
+NESTED_FALLBACK_FEATURES_SQL = _nested_sql()
+
+
 def median_encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-key median demand of every request, global median for null or unseen keys."""
     return encode_requests(spark, data_dir, MEDIAN_STATS)

@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekcast.functions.quantiles import QUANTILE_LEVELS
 from weekcast.operators.encoding import (
     FIVE_QUANTILE_STATS,
     MEDIAN_STATS,
@@ -21,11 +22,14 @@ from weekcast.operators.encoding import (
     QuantileTargetEncoder,
     feature_names,
 )
+from weekcast.operators.exact_tree import exact_tree_predictions
+from weekcast.operators.importance import permutation_importances as shuffled_importances
+from weekcast.operators.intervals import leaf_intervals
 from weekcast.operators.jitter import jitter
 from weekcast.operators.models import assemble, fit_boosted, fit_forest, fit_tree, importances, predict, stump
 from weekcast.plans._sql import TRAINING_LINES
 from weekcast.plans.encodings import DEFAULT_CAP, capped_requests, capped_training
-from weekcast.schemas import HISTORY_SCHEMA, KEYS, REQUEST_SCHEMA, TARGET
+from weekcast.schemas import HISTORY_SCHEMA, INTERVAL_SCHEMA, KEYS, REQUEST_SCHEMA, TARGET
 from weekcast.session import job_dir
 from weekcast.sources.csv import read_csv_table, read_forecast_csv, write_forecast_csv
 from weekcast.sources.history import last_week_split, training_lines
@@ -34,6 +38,10 @@ from weekcast.sources.tables import read_history, read_requests
 JITTER_SEED = 42
 JITTER_WIDTH = 0.3
 
+# The tree jobs refit often, so their trees are shallower and coarser than the library's default.
+TREE_DEPTH = 8
+TREE_BINS = 64
+
 
 def _output(spark: SparkSession, name: str, output: str | None) -> str:
     return output or job_dir(spark, name, fresh=True)
@@ -104,15 +112,19 @@ def fit_tree_job(training: DataFrame, stats: Sequence[str] = QUARTILE_RANGE_STAT
     """Encoder and regression tree fitted on training lines."""
     with _kept(training) as lines:
         encoder, train, names = _encoded_training(lines, stats)
-        return encoder, fit_tree(train, names, TARGET, **params), names
+        return encoder, fit_tree(train, names, TARGET, **{"max_depth": TREE_DEPTH, "max_bins": TREE_BINS} | params), names
 
 
 def fit_forest_job(training: DataFrame, seed: int = JITTER_SEED, **params):
     """Median encoder and forest fitted on jittered training features."""
     with _kept(training) as lines:
         encoder, train, names = _encoded_training(lines, MEDIAN_STATS)
-        noisy = jitter(train, dict(zip(names, KEYS)), "line_id", seed, JITTER_WIDTH)
-        return encoder, fit_forest(noisy, names, TARGET, **params), names
+        return encoder, fit_forest(_noisy(train, names, seed), names, TARGET, **params), names
+
+
+def _noisy(train: DataFrame, names: Sequence[str], seed: int = JITTER_SEED) -> DataFrame:
+    """The forest's training features."""
+    return jitter(train, dict(zip(names, KEYS)), "line_id", seed, JITTER_WIDTH)
 
 
 def fit_boosted_job(training: DataFrame, **params):
@@ -134,6 +146,15 @@ def tree_forecast(spark: SparkSession, data_dir: str, output: str | None = None)
     return _write_and_read(spark, scored, _output(spark, "tree_forecast", output))
 
 
+def exact_tree_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The regression tree grown without bins or a depth limit: every threshold counts, with at least 10 lines per leaf."""
+    with _kept(training_lines(read_history(spark, data_dir))) as lines:
+        encoder, train, names = _encoded_training(lines, QUARTILE_RANGE_STATS)
+        requests = encoder.transform(read_requests(spark, data_dir).select("request_id", *KEYS))
+        scored = exact_tree_predictions(train, requests, names, TARGET, "request_id")
+        return _write_and_read(spark, scored, _output(spark, "exact_tree_forecast", output))
+
+
 def capped_tree_forecast(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP,
                          output: str | None = None) -> DataFrame:
     """The tree forecast on the first ``cap`` training lines and the first ``cap`` requests."""
@@ -163,6 +184,28 @@ def forest_forecast(spark: SparkSession, data_dir: str, output: str | None = Non
     return _write_and_read(spark, scored, _output(spark, "forest_forecast", output))
 
 
+def demand_intervals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The forest forecast of every request with the range of demand in the leaves it rests on, also written as CSV."""
+    with _kept(training_lines(read_history(spark, data_dir))) as lines:
+        encoder, train, names = _encoded_training(lines, MEDIAN_STATS)
+        noisy = _noisy(train, names)
+        model = fit_forest(noisy, names, TARGET)
+        requests = encoder.transform(read_requests(spark, data_dir).select("request_id", *KEYS))
+        levels = {"p50" if name == "median" else name: level for name, level in QUANTILE_LEVELS.items()}
+        found = leaf_intervals(model, noisy, requests, names, TARGET, "request_id", levels)
+        path = _output(spark, "demand_intervals", output)
+        found.select(*INTERVAL_SCHEMA.fieldNames()).write.mode("overwrite").option("header", True).csv(path)
+    return read_csv_table(spark, path, INTERVAL_SCHEMA)
+
+
+def permutation_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the forest's error on the last week grows when one key's feature is shuffled; fitted on earlier weeks."""
+    fit, holdout, _ = last_week_split(read_history(spark, data_dir).where(F.col(TARGET).isNotNull()))
+    encoder, model, names = fit_forest_job(training_lines(fit))
+    lines = encoder.transform(training_lines(holdout).select("line_id", *KEYS, TARGET))
+    return shuffled_importances(model, lines, names, TARGET, "line_id")
+
+
 def csv_forest_forecast(spark: SparkSession, history_csv: str, requests_csv: str,
                         output: str | None = None) -> DataFrame:
     """The forest forecast from CSV files to a CSV folder ``id,demand``, returned with its median features."""

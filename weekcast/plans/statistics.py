@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekcast.operators.changes import changed_keys
 from weekcast.operators.stats import SUMMARY_STATS, category_summary as summarize_categories
 from weekcast.operators.stats import global_stats, grouped_stats, key_value_rows
+from weekcast.operators.weekly_summaries import quantiles_to_date, save_weekly_summaries
 from weekcast.plans._sql import STAT_SQL, TRAINING_LINES, per_key_union
 from weekcast.schemas import KEYS, TARGET
 from weekcast.session import job_dir
@@ -151,6 +153,27 @@ KEY_CARDINALITY_SQL = "SELECT " + ", ".join(
     f"count(DISTINCT {k}) AS {n}" for k, n in CARDINALITY_NAMES.items()) + " FROM demand_history"
 
 
+def changed_keys_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key and week, how many values appear, appear for the first time, or vanish: how fast statistics go stale."""
+    return changed_keys(read_history(spark, data_dir).select("week", *KEYS), KEYS)
+
+
+def _changed_keys_sql() -> str:
+    seen = " UNION ".join(f"SELECT '{key}' AS key_name, {key} AS key_value, week FROM demand_history WHERE {key} IS NOT NULL" for key in KEYS)
+    return (f"WITH seen AS ({seen}), weeks AS (SELECT week, lag(week) OVER (ORDER BY week) AS before FROM "
+            "(SELECT DISTINCT week FROM demand_history)), names AS (SELECT unnest(['" + "', '".join(KEYS) + "']) AS key_name)\n"
+            "SELECT key_name, week, (SELECT count(*) FROM seen s WHERE s.key_name = n.key_name AND s.week = w.week) AS present, "
+            "(SELECT count(*) FROM (SELECT key_value FROM seen s WHERE s.key_name = n.key_name AND s.week = w.week EXCEPT "
+            "SELECT key_value FROM seen s WHERE s.key_name = n.key_name AND s.week = w.before)) AS appeared, "
+            "(SELECT count(*) FROM (SELECT key_value FROM seen s WHERE s.key_name = n.key_name AND s.week = w.week EXCEPT "
+            "SELECT key_value FROM seen s WHERE s.key_name = n.key_name AND s.week < w.week)) AS first_seen, "
+            "(SELECT count(*) FROM (SELECT key_value FROM seen s WHERE s.key_name = n.key_name AND s.week = w.before EXCEPT "
+            "SELECT key_value FROM seen s WHERE s.key_name = n.key_name AND s.week = w.week)) AS vanished\nFROM names n CROSS JOIN weeks w")
+
+
+CHANGED_KEYS_BY_WEEK_SQL = _changed_keys_sql()
+
+
 def approx_key_cardinality(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct key values, from mergeable HyperLogLog sketches.
 
@@ -207,3 +230,14 @@ HOT_KEY_SHARES_SQL = (
     "SELECT key_name, key_value, lines, lines / (SELECT count(*) FROM training)::DOUBLE AS share FROM per_key "
     "WHERE lines / (SELECT count(*) FROM training)::DOUBLE >= 0.001"
 )
+
+
+def merged_weekly_quantiles(spark: SparkSession, data_dir: str, summaries: str | None = None) -> DataFrame:
+    """Per key value and week, demand quantiles up to that week, merged from saved weekly summaries.
+
+    The history's weeks are summarized first. With ``summaries``, a folder that other runs share, weeks
+    that are not in the history keep the summaries they have there.
+    """
+    path = summaries or job_dir(spark, "merged_weekly_quantiles", fresh=True)
+    save_weekly_summaries(_training(spark, data_dir), path, KEYS, TARGET)
+    return quantiles_to_date(spark, path)

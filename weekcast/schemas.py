@@ -63,6 +63,14 @@ FORECAST_SCHEMA = T.StructType(
     ]
 )
 
+# A forecast with quantiles of the demand it rests on.
+INTERVAL_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        *[T.StructField(name, T.DoubleType()) for name in ("demand", "p5", "p25", "p50", "p75", "p95")],
+    ]
+)
+
 # Expected header of a delivery extract file, fields in file order.
 EXTRACT_FIELDS: tuple[str, ...] = (
     "week",
