@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from weekcast.llm import cleaning, language, mixing, packing, secrets, sharding, simhash, token_files
-from weekcast.llm.tokens import tokenizer_file
+from weekcast.llm.tokens import TextEncoder, tokenizer_file
 from weekcast.session import job_dir
 
 
@@ -129,6 +129,25 @@ def test_failing_lines_go_and_prose_stays(spark, docs, no_docs):
     assert cleaning.clean_documents(no_docs).count() == 0
 
 
+def test_prose_stays_in_every_language_and_frames_go():
+    prose = ["« Oui », dit-il, « non ».", "« Oui » dit-il « non » et « peut-être » enfin.", "«Да», — сказал он, — «нет, не сейчас», и вышел.",
+             "La col·lecció de l'il·lustre col·legi és molt gran i bonica.", "วันนี้อากาศดีมากและฉันไปตลาดกับแม่ของฉัน",
+             "彼は静かに言った。「明日また来ます」", "我们昨天去了公园，看到了很多花。", "Η γάτα κοιμάται στον ήλιο όλη μέρα.", "ذهبت إلى السوق أمس، ثم عدت؟",
+             "»Nein«, sagte sie, »heute nicht«.", "यह किताब बहुत अच्छी है।", "Stop!"]
+    frames = ["Home | News | Sport", "Inicio » Noticias » Deportes", "Startseite › Shop › Schuhe", "ข่าว | กีฬา | ติดต่อ", "Главная • Новости • Спорт",
+              "Wir verwenden Cookies, um die Seite zu verbessern.", "© 2024 Tous droits réservés", "版权所有 示例公司", "!!! *** $$$ now ###", "Read more"]
+    assert [line for line in prose if cleaning.line_fails(line)] == []
+    assert [line for line in frames if not cleaning.line_fails(line)] == []
+
+
+def test_long_unspaced_texts_do_not_fill_the_token_cache():
+    path = tokenizer_file("byte_bpe_50k.json")
+    encoder, draw = TextEncoder(path, 2), np.random.default_rng(7)
+    texts = ["".join(map(chr, draw.integers(0x4E00, 0x9000, 3_000))) + " plain words" for _ in range(20)]
+    assert encoder.encode(texts) == [token_ids("byte_bpe_50k.json", text) for text in texts]
+    assert max(map(len, encoder.words)) <= 40 and max(map(len, encoder.parts)) <= 41
+
+
 def expected_spans(text):
     patterns = {"assign": (r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
                 "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}

@@ -1,6 +1,9 @@
 """Nearest neighbours against brute force, and transcripts with known speakers."""
 
+import itertools
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from weekcast.llm import chat, neighbours
@@ -38,6 +41,38 @@ def test_copies_tie_by_id_and_odd_vectors_take_no_part(spark):
     assert neighbours.nearest_neighbours(table(spark, [same]).limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_every_query_gets_its_neighbours(spark):
+    for seed in range(3):
+        draw = np.random.default_rng(seed)
+        vectors = draw.normal(size=(12, 64))[draw.integers(0, 12, 200)] * 4 + draw.normal(size=(200, 64))
+        found = neighbours.nearest_neighbours(table(spark, vectors), F.col("vec_id") % 20 == 0).groupBy("query_id").count().collect()
+        assert {row.query_id: row["count"] for row in found} == {query: 20 for query in range(0, 200, 20)}
+
+
+def test_viterbi_finds_the_best_of_all_paths():
+    draw = np.random.default_rng(3)
+    size = len(chat.STATES)
+    moves = [(before, state, int(draw.integers(1, 50))) for before in range(size + 1) for state in range(size)]
+    seen = [(place, value, state, int(draw.integers(1, 50))) for place, values in enumerate(
+        (("user", "none", "other"), ("start", "text", "blank"), ("short", "short?", "blank"))) for value in values for state in range(size)]
+    model = chat.RoleModel(pd.DataFrame(moves, columns=["before", "state", "count"]),
+                           pd.DataFrame(seen, columns=["place", "value", "state", "count"]))
+    lines = ["User: hello?", "well", "", "Note: one", "so?"]
+    shown = [sum(table.get(value, table[""]) for table, value in zip(model.seen, features)) for features in chat.line_features(lines)]
+
+    def chance(path):
+        return sum(model.moves[before, state] + shown[place][state] for place, (before, state) in enumerate(zip((-1, *path), path)))
+
+    best = max(itertools.product(range(size), repeat=len(lines)), key=chance)
+    assert tuple(model.states(lines)) == best
+
+
+def test_lettered_options_are_no_speakers():
+    # A made-up question with options.
+    lines = ["Q: which town is it?", "a) Lyon", "b) Paris", "(a) Nice", "a: none", "A: Lyon"]
+    assert [marker for marker, *_ in chat.line_features(lines)] == ["user", "none", "none", "none", "none", "assistant"]
+
+
 def test_roles_come_back_without_some_markers(spark):
     # Made-up chats. A missing marker is recovered from the order of speakers.
     def lines(*turns):

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 ROLES = ("system", "user", "assistant")
 STATES = [(role, opens) for role in ROLES for opens in (True, False)]
 
-#: Names that transcripts give to each role.
+#: Names that transcripts give to each role. A single letter is one only as a capital before a colon: a) lists an option.
 NAMES = {
     "system": "system|instructions?|context",
-    "user": "user|human|customer|question|prompt|q|me",
-    "assistant": "assistant|ai|bot|agent|answer|response|model|a",
+    "user": "user|human|customer|question|prompt|me|(?-i:Q)(?=\\s*:)",
+    "assistant": "assistant|ai|bot|agent|answer|response|model|(?-i:A)(?=\\s*:)",
 }
 MARKER = re.compile(r"\s*(?:[#>*\[(<|]+\s*)?(?:" + "|".join(f"(?P<{role}>{names})" for role, names in NAMES.items())
                     + r")\s*(?:[\])>*|]+\s*:?|:)[*\s]*", re.I)

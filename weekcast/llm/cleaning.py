@@ -23,25 +23,41 @@ MAX_REMOVED = 0.5     # share of a document's characters that removed lines may
 # Phrases of web pages' frames: consent banners, legal footers, calls to act.
 BOILERPLATE = re.compile(
     r"all rights reserved|accept (?:all )?cookies|we use cookies|cookie policy|privacy policy|terms of (?:use|service)"
-    r"|sign up for|subscribe to our|enable javascript|click here|follow us on|skip to (?:main )?content|lorem ipsum", re.I)
-MENU = re.compile(r"[|»›•·>]")
-ENDS = re.compile(r"[.!?:;…。！？][\"'”’)\]]*\Z")
+    r"|sign up for|subscribe to our|enable javascript|click here|follow us on|skip to (?:main )?content|lorem ipsum"
+    r"|alle rechte vorbehalten|wir verwenden cookies|datenschutzerklärung|tous droits réservés|nous utilisons des cookies"
+    r"|politique de confidentialité|todos los derechos reservados|utilizamos cookies|política de privacidad"
+    r"|tutti i diritti riservati|utilizziamo i cookie|todos os direitos reservados|все права защищены|мы используем cookie"
+    r"|版权所有|隐私政策|無断転載|プライバシーポリシー", re.I)
+# Between the items of a menu; quotation marks and dots inside words are none.
+QUOTED = re.compile(r"«[^»]*»|»[^«]*«")
+SEPARATOR = re.compile(r"\s*\|\s*|\s+[»›•·>]\s+")
+# The end of a sentence in any script, with the marks that may close after it, or a closing quotation mark.
+ENDS = re.compile(r"(?:[.!?:;…。！？；：؟۔।॥።]|[”»」』])[\s\"'”’»«“)\]」』）》】›]*\Z")
 LOUD = re.compile(r"[!?*#=~_&$%-]{2,}")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces: two letters count as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 
 RESULT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
           "removed_chars long, kept boolean, clean_text string")
 
 
+def _is_menu(line: str) -> bool:
+    """Whether separators stand between short items."""
+    items = SEPARATOR.split(QUOTED.sub(" ", line))
+    return len(items) > 2 and len(line) < 30 * len(items)
+
+
 def line_fails(line: str) -> bool:
-    """Whether a line is a menu, boilerplate, shouted punctuation or a scrap without an end."""
-    words = line.split()
-    if not words:
+    """Whether a line is a menu, boilerplate, shouted punctuation or a scrap without an end, in any language."""
+    count = len(line.split())
+    if not count:
         return False
-    count = len(words)
-    return bool(len(MENU.findall(line)) >= max(2, count / 6)
+    if not line.isascii():
+        count += len(UNSPACED.findall(line)) // 2
+    return bool(_is_menu(line)
                 or len(LOUD.findall(line)) >= max(3, count / 4)
                 or count < 40 and BOILERPLATE.search(line)
-                or count < 4 and not ENDS.search(line.rstrip()))
+                or count < 4 and not ENDS.search(line))
 
 
 def _repeated_words(words: list[bytes]) -> int:

@@ -118,14 +118,19 @@ class Index:
         """The partition that holds each vector."""
         return np.zeros(len(vectors), int) if self.parts == 1 else self.router.chances(vectors).argmax(axis=1)
 
-    def probes(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """The partitions to search for each query, most probable first."""
+    def probes(self, vectors: np.ndarray, held: np.ndarray, least: int) -> list[np.ndarray]:
+        """The partitions to search for each query, most probable first.
+
+        There are as many as the wanted recall takes, and more until they hold ``least`` rows;
+        ``held`` has the rows of each partition.
+        """
         if self.parts == 1:
             return [np.zeros(1, int)] * len(vectors)
         chances = self.router.chances(vectors)
         order = np.argsort(-chances, axis=1, kind="stable")
         ordered = np.take_along_axis(chances, order, axis=1)
-        return [row[:count] for row, count in zip(order, (np.cumsum(ordered, axis=1) - ordered < self.coverage).sum(axis=1))]
+        wanted = (np.cumsum(ordered, axis=1) - ordered < self.coverage) | (np.cumsum(held[order], axis=1) - held[order] < least)
+        return [row[:count] for row, count in zip(order, wanted.sum(axis=1))]
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -163,18 +168,22 @@ def nearest_neighbours(vectors: DataFrame, is_query, top: int = 20, id_col: str
     @F.pandas_udf("array<int>")
     def probes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([found.astype("int32") for found in index.value.probes(_matrix(batch))], dtype=object)
+            found = index.value.probes(_matrix(batch), sizes, top + 1)
+            yield pd.Series([parts.astype("int32") for parts in found], dtype=object)
 
     @F.pandas_udf("int")
     def home(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series(index.value.home(_matrix(batch)), dtype="int32")
 
+    held = written(distinct.select("ids", "vector", F.xxhash64("vector").alias("hash"), home("vector").alias("part")), "partitions")
+    sizes = np.zeros(index.value.parts, int)
+    for row in held.groupBy("part").agg(F.sum(F.size("ids")).alias("rows")).collect():
+        sizes[row["part"]] = row["rows"]
     # One query of each vector asks for all of its copies.
     askers = written(queries.groupBy("vector").agg(F.min("id").alias("asker")), "askers")
     asked = written(askers.select("asker", F.xxhash64("vector").alias("hash"), "vector",
                                   F.explode(probes("vector")).alias("part")), "queries")
-    held = written(distinct.select("ids", "vector", F.xxhash64("vector").alias("hash"), home("vector").alias("part")), "partitions")
     blocks = held.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("held_blocks")).join(
         asked.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("asked_blocks")), "part")
     blocks = F.broadcast(blocks)  # at most 256 partitions

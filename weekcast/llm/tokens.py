@@ -21,6 +21,9 @@ _WORDS = re.compile(r"( [^\W\d_]+)([.,;:!?]*)(?:(\n)([^\W\d_]+)([.,;:!?]*))?")
 # Python counts these as white space, tokenizers do not: such texts are encoded in one piece.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
+# Longer words are rare or whole sentences in scripts without spaces: never cached.
+LONGEST = 40
+
 # Byte-level vocabularies spell printable Latin-1 bytes as themselves and the rest from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SPELLED = dict(zip(sorted(set(range(256)) - set(_PRINTABLE)), range(256, 512)))
@@ -40,7 +43,8 @@ def shared_encoder(path: str, end_id: int | None = None) -> TextEncoder:
 class TextEncoder:
     """Encodes texts to the ids a byte-level BPE tokenizer gives, each distinct word only once.
 
-    ``max_words`` bounds the cache's memory; a full cache starts afresh, which costs time, never ids.
+    ``max_words`` of at most ``LONGEST`` characters bound the cache's memory; a full cache starts afresh,
+    which costs time, never ids.
     """
 
     def __init__(self, path: str, end_id: int | None = None, max_words: int = 400_000):
@@ -66,8 +70,11 @@ class TextEncoder:
             self.parts.clear()
         ids = list(map(known.get, words))
         if None in ids:
-            self._learn({word for word, found in zip(words, ids) if found is None})
-            ids = [known[word] if found is None else found for word, found in zip(words, ids)]
+            new = {word for word, found in zip(words, ids) if found is None}
+            long = [word for word in new if len(word) > LONGEST]
+            self._learn(new.difference(long))
+            once = dict(zip(long, self._encode([f" {word}" for word in long])))
+            ids = [(known[word] if word in known else once[word]) if found is None else found for word, found in zip(words, ids)]
         return self._encode([first])[0] + b"".join(ids)
 
     def _learn(self, words: set[str]) -> None:
