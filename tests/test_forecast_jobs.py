@@ -70,3 +70,14 @@ def test_channel_stump_equals_brute_force(spark, small_dir):
     assert got["low"]["max_x"] == best[1]
     assert (got["low"]["lines"], got["high"]["lines"]) == (best[2], best[4])
     assert got["low"]["prediction"] == pytest.approx(best[3]) and got["high"]["prediction"] == pytest.approx(best[5])
+
+
+def test_supply_plan_adds_up_the_forecasts(spark, small_dir):
+    plan = forecasts.depot_supply_plan(spark, small_dir).toPandas()
+    requests = spark.read.parquet(f"{small_dir}/demand_requests.parquet").toPandas()
+    forecast = forecasts.forest_forecast(spark, small_dir).toPandas().merge(requests, left_on="id", right_on="request_id")
+    for level, groups in (("product", ["week", "depot_id", "product_id"]), ("depot", ["week", "depot_id"]), ("week", ["week"])):
+        found = plan[plan.level == level].sort_values(groups)
+        wanted = forecast.groupby(groups, dropna=False).demand.agg(["size", "sum"]).reset_index().sort_values(groups)
+        assert [*found.requests] == [*wanted["size"]]
+        assert [*found.demand] == pytest.approx([*wanted["sum"]])

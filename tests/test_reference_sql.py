@@ -44,6 +44,7 @@ CASES = [
     (profiles, "median_demand_by_week_and_channel"),
     (profiles, "weekly_load_lateness"),
     (profiles, "late_line_effect"),
+    (profiles, "return_rate_profile"),
     (quality, "history_load"),
     (quality, "history_validation"),
     (quality, "request_validation"),

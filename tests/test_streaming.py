@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
@@ -15,7 +16,7 @@ from weekcast.schemas import KEYS
 from weekcast.sources.extracts import accepted_rows, classify_lines
 from weekcast.sources.history import load_history, training_lines
 from weekcast.sources.tables import read_extract_lines, read_history, read_requests
-from weekcast.streaming import scoring
+from weekcast.streaming import extracts, history as history_streams, scoring
 from weekcast.streaming.extracts import run_extract_stream
 from weekcast.streaming.history import (
     MergeConflict,
@@ -129,3 +130,57 @@ def test_feature_stream_takes_new_statistics_and_resumes(spark, small_dir, scrat
     requests.limit(5).write.mode("append").parquet(src)
     run_feature_stream(spark, *paths)
     assert spark.read.parquet(paths[2]).where("client_id_median = -1").count() == 5
+
+
+def _land_in_load_order(history, path, files):
+    for part in range(files):
+        order = F.ntile(files).over(Window.orderBy("loaded_at"))
+        history.withColumn("_part", order).where(F.col("_part") == part + 1).drop("_part").coalesce(1).write.mode("append").parquet(path)
+    return path
+
+
+def test_line_ids_leave_the_state_when_lines_arrive_in_load_order(spark, small_dir, scratch):
+    history = read_history(spark, small_dir)
+    src = _land_in_load_order(history, f"{scratch}/landing", 5)
+    query = run_profile_stream(spark, src, f"{scratch}/profile", f"{scratch}/cp", disorder="1 hour")
+    assert_same_rows(read_latest(spark, f"{scratch}/profile").toPandas(), profile_table(history).toPandas())
+    seen = [state.numRowsTotal for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert len(seen) == 1 and seen[0] < history.count() / 3
+
+
+@pytest.mark.parametrize("module,step,run,result,expected", [
+    (history_streams, "publish_version", run_profile_stream, read_latest, profile_table),
+    (history_streams, "publish_version", run_summary_stream, read_latest,
+     lambda history: category_summary(training_lines(history), KEYS, "demand", SUMMARY_STATS)),
+    (history_streams, "merge_batch", run_merge_stream, read_merged, load_history),
+], ids=["profile", "summary", "merge"])
+def test_streams_resume_after_a_stop(spark, small_dir, scratch, monkeypatch, module, step, run, result, expected):
+    history = read_history(spark, small_dir)
+    paths = _land(history.unionByName(history.limit(200)), f"{scratch}/landing", 3), f"{scratch}/out", f"{scratch}/cp"
+    _stop_once(monkeypatch, module, step, lambda: run(spark, *paths))
+    run(spark, *paths)
+    assert_same_rows(result(spark, paths[1]).toPandas(), expected(history).toPandas())
+
+
+def test_extract_stream_resumes_after_a_stop(spark, small_dir, scratch, monkeypatch):
+    lines = read_extract_lines(spark, small_dir)
+    lines.repartition(3, "file_name").write.parquet(f"{scratch}/landing")
+    paths = [f"{scratch}/{name}" for name in ("landing", "ok", "bad", "files", "cp")]
+    _stop_once(monkeypatch, extracts, "ingest_batch", lambda: run_extract_stream(spark, *paths))
+    run_extract_stream(spark, *paths)
+    assert_same_rows(spark.read.parquet(paths[1]).drop("batch_id").toPandas(), accepted_rows(classify_lines(lines)).toPandas())
+
+
+def _stop_once(monkeypatch, module, step, run):
+    """Run a stream that fails after it has written its second batch, before the batch counts as done."""
+    original = getattr(module, step)
+
+    def write_and_stop(*args):
+        original(*args)
+        if args[-1] == 1:
+            raise RuntimeError("stopped between a batch's write and its commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(module, step, write_and_stop)
+        with pytest.raises(StreamingQueryException):
+            run()

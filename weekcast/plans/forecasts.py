@@ -184,6 +184,21 @@ def forest_forecast(spark: SparkSession, data_dir: str, output: str | None = Non
     return _write_and_read(spark, scored, _output(spark, "forest_forecast", output))
 
 
+def depot_supply_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The forest forecast added up to units per week, depot and product, per week and depot, and per week, as a table."""
+    encoder, model, names = fit_forest_job(training_lines(read_history(spark, data_dir)))
+    requests = read_requests(spark, data_dir)
+    scored = model.transform(assemble(encoder.transform(requests.select("request_id", "week", *KEYS)), names))
+    groups = ["week", "depot_id", "product_id"]
+    totals = scored.groupingSets([groups, groups[:2], groups[:1]], *groups).agg(
+        F.grouping_id().alias("_total"), F.count(F.lit(1)).alias("requests"), F.sum("prediction").alias("demand"))
+    # The id tells totals from requests without a depot or product: it has a bit for each column summed over.
+    level = F.when(F.col("_total") == 0, "product").when(F.col("_total") == 1, "depot").otherwise("week")
+    path = _output(spark, "depot_supply_plan", output)
+    totals.select(level.alias("level"), *groups, "requests", "demand").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def demand_intervals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The forest forecast of every request with the range of demand in the leaves it rests on, also written as CSV."""
     with _kept(training_lines(read_history(spark, data_dir))) as lines:

@@ -14,6 +14,7 @@ from weekcast.operators.checks import weekly_lateness
 from weekcast.operators.profile import grouped_median, median_series
 from weekcast.operators.stats import value_histogram
 from weekcast.plans._sql import DISTINCT_LINES
+from weekcast.schemas import KEYS
 from weekcast.session import job_dir
 from weekcast.sources.history import distinct_lines
 from weekcast.sources.tables import read_history
@@ -155,3 +156,22 @@ LATE_LINE_EFFECT_SQL = f"WITH {DISTINCT_LINES}, flagged AS (SELECT *, loaded_at
     f"FROM flagged GROUP BY week"
     for m in LATE_MEASURES
 )
+
+
+def return_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold and sent back per week and per value of each key, and the share sent back, which medians hide."""
+    history = read_history(spark, data_dir).where(F.col("sold_units").isNotNull() & F.col("returned_units").isNotNull())
+    lines = distinct_lines(history.select("line_id", "week", *KEYS, "sold_units", "returned_units"))
+    groups = F.explode(F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(name).cast("long").alias("label")) for name in ("week", *KEYS)]))
+    totals = lines.select(groups.alias("_group"), "sold_units", "returned_units").groupBy("_group.dimension", "_group.label").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("returned_units") > 0).alias("returning_lines"),
+        F.sum("sold_units").alias("sold_units"), F.sum("returned_units").alias("returned_units"))
+    return totals.withColumn("return_rate", F.try_divide("returned_units", "sold_units"))
+
+
+RETURN_RATE_PROFILE_SQL = (
+    f"WITH {DISTINCT_LINES}, known AS (SELECT * FROM lines WHERE sold_units IS NOT NULL AND returned_units IS NOT NULL)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS dimension, {name}::BIGINT AS label, count(*) AS lines, count(*) FILTER (returned_units > 0) AS returning_lines, "
+        "sum(sold_units)::BIGINT AS sold_units, sum(returned_units)::BIGINT AS returned_units, "
+        f"sum(returned_units) / nullif(sum(sold_units), 0)::DOUBLE AS return_rate FROM known GROUP BY {name}" for name in ("week", *KEYS)))
