@@ -93,8 +93,8 @@ def fit_language_model(labelled: DataFrame, documents: int = 4_000, id_col: str
     words = written(sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("unit"))
                     .groupBy("lang", "unit").count(), "language-words")
     marked = words.select("lang", "count", F.concat(F.lit("^"), "unit", F.lit("$")).alias("word"))
-    grams = marked.select("lang", "count", F.explode(F.expr(f"""flatten(transform(sequence(1, {LONGEST_GRAM}), size ->
-        transform(sequence(1, greatest(length(word) - size + 1, 1)), start -> substring(word, start, size))))""")).alias("unit"))
+    grams = marked.select("lang", "count", F.explode(F.expr(f"""flatten(transform(sequence(1, least({LONGEST_GRAM}, length(word))), size ->
+        transform(sequence(1, length(word) - size + 1), start -> substring(word, start, size))))""")).alias("unit"))
     grams = grams.groupBy("lang", "unit").agg(F.sum("count").alias("count"))
     return LanguageModel(*[counts.toArrow().to_pandas(strings_to_categorical=True) for counts in (words, grams)])
 
