@@ -15,15 +15,17 @@ from weekcast.sources.tables import read_extract_lines, read_history, read_reque
 
 BASELINE_ACCURACY_SQL = """
 WITH lines AS (SELECT DISTINCT ON (line_id) * FROM demand_history WHERE demand IS NOT NULL),
-     outcomes AS (SELECT DISTINCT ON (request_id) request_id, demand FROM demand_outcomes WHERE demand IS NOT NULL)
+     outcomes AS (SELECT DISTINCT ON (request_id) request_id, demand FROM demand_outcomes WHERE demand IS NOT NULL),
+     products AS (SELECT product_id, median(demand) AS middle FROM lines GROUP BY product_id)
 SELECT week, count(*) AS requests, count(o.demand) AS observed,
-       sqrt(avg(((SELECT avg(demand) FROM lines) - o.demand) ^ 2)) AS training_mean_rmse
-FROM demand_requests LEFT JOIN outcomes o USING (request_id) GROUP BY week"""
+       sqrt(avg(((SELECT avg(demand) FROM lines) - o.demand) ^ 2)) AS training_mean_rmse,
+       sqrt(avg((coalesce(middle, (SELECT median(demand) FROM lines)) - o.demand) ^ 2)) AS product_median_rmse
+FROM demand_requests LEFT JOIN outcomes o USING (request_id) LEFT JOIN products USING (product_id) GROUP BY week"""
 
 
 def test_accuracy_of_each_week(spark, small_dir):
     found = forecast_accuracy(spark, small_dir).toPandas()
-    assert_same_rows(found[["week", "requests", "observed", "training_mean_rmse"]],
+    assert_same_rows(found[["week", "requests", "observed", "training_mean_rmse", "product_median_rmse"]],
                      duckdb_frame(small_dir, BASELINE_ACCURACY_SQL))
     assert (found.filter(like="_rmse") > 0).all(axis=None)
 
