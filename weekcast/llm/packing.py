@@ -74,7 +74,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, end
 
     A document's tokens are its text's ids and ``end_id``; a null text is only ``end_id``. ``ids``
     holds the piece's tokens as little-endian unsigned 32-bit integers. Rows that repeat an id are
-    packed as documents of their own. The path must be readable on every executor.
+    packed as documents of their own. An empty table gives an empty result. The path must be readable on
+    every executor.
     """
     id_type = docs.schema[id_col].dataType
     schema = T.StructType([T.StructField(id_col, id_type)] + [

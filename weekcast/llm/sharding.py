@@ -33,7 +33,7 @@ def assign_shards(docs: DataFrame, limit: int = 64 << 20, id_col: str = "doc_id"
 
     Null texts have 0 bytes. A document larger than the limit gets a shard of its own, the only kind
     above the limit besides rows equal in id and text, which no hash tells apart. Rows that only
-    share an id can be split.
+    share an id can be split. An empty table gives an empty result.
     """
     hashed = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col(text_col)), 64 - HASH_BITS)
     waiting = written(docs.select(F.col(id_col).alias("id"), hashed.alias("hash"),

@@ -31,7 +31,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """Encode ``docs`` and write them at ``path``, ascending by id, nulls first.
 
     A null text is only ``end_id``. Rows that repeat an id stay rows of their own. ``path`` must not
-    exist yet.
+    exist yet. An empty table gives a folder without token files.
     """
     numbers = [T.StructField(name, T.LongType()) for name in ("part", "start", "n_tokens")]
     schema = T.StructType([T.StructField("doc_id", docs.schema[id_col].dataType), *numbers,
