@@ -49,7 +49,10 @@ STAGES = [("quality rules", quality_rules), ("near duplicates", near_duplicates)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents; each one reads what the stage before it has written."""
+    """Apply the stages to the documents; each one reads what the stage before it has written.
+
+    The table ``documents`` holds doc_id, text, source and n_chars; other columns are carried along.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), f"pipeline/{name.replace(' ', '-')}")
