@@ -121,7 +121,7 @@ def parse_transcripts(transcripts: DataFrame, model: RoleModel, text_col: str =
     """Each row in column ``row``, its ``turns`` (role, text) and the canonical ``chat`` text.
 
     The canonical text writes each turn as ``<|role|>``, a line feed, its text and ``<|end|>``. A null
-    or blank transcript has no turns and an empty text.
+    or blank transcript has no turns and an empty text. An empty table gives an empty result.
     """
     shared = transcripts.sparkSession.sparkContext.broadcast(model)
 

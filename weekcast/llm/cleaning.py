@@ -96,7 +96,10 @@ def assess(text: str | None) -> tuple:
 
 
 def quality_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Each row of ``docs`` in column ``row``, and the counts, verdicts and cleaned text of its text in ``quality``."""
+    """Each row of ``docs`` in column ``row``, and the counts, verdicts and cleaned text of its text in ``quality``.
+
+    A null text counts as empty, and fails. An empty table gives an empty result.
+    """
     @F.pandas_udf(RESULT)
     def assessed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = [part.split()[0] for part in RESULT.split(", ")]

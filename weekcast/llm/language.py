@@ -103,6 +103,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """Each row of ``docs`` in column ``row``, with lang_pred and score of its text.
 
     A text that is null or has no letter gives ``und`` and 0, as does a model that learned nothing.
+    An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -151,7 +151,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, top: int = 20, id_col: str
     Returns query_id, rank from 1, the neighbour's id and the score in double precision; ties go to
     the smaller id, and a query is not its own neighbour. Vectors that are null, zero, of another
     length than most, or hold nulls or non-finite numbers take no part. Equal vectors are compared
-    once: of each, only the ``top`` + 1 smallest ids can be neighbours.
+    once: of each, only the ``top`` + 1 smallest ids can be neighbours. An empty table gives an empty result.
     """
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(
         "vector", lambda x: x != 0)

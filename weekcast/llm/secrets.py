@@ -74,7 +74,8 @@ def _near(parts: DataFrame) -> DataFrame:
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """All rows as (id, key), and the spans found as (key, kind, start, end) in code points, end exclusive.
 
-    Rows equal in id and text share a key and its spans. A null text has no spans.
+    Rows equal in id and text share a key and its spans. A null text has no spans,
+    and an empty table gives two empty results.
     """
     text = F.col(text_col)
     scanned = written(docs.select(F.col(id_col).alias("id"), row_key(F.col(id_col), text).alias("key"),

@@ -84,7 +84,7 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 3, max_dista
 
     Texts without words, null included, share fingerprint 0. Ids that are null do not count for
     component_id unless a component has no other. ``component`` is a fingerprint of the component: it
-    tells components apart whose ids are null or repeated.
+    tells components apart whose ids are null or repeated. An empty table gives an empty result.
     """
     marked = written(docs.select(F.col(id_col).alias("id"), row_key(F.col(id_col), F.col(text_col)).alias("row_key"),
                                  fingerprints(F.col(text_col), words_per_shingle).alias("print")), "fingerprints")
