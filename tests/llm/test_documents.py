@@ -140,12 +140,18 @@ def test_prose_stays_in_every_language_and_frames_go():
     assert [line for line in frames if not cleaning.line_fails(line)] == []
 
 
-def test_long_unspaced_texts_do_not_fill_the_token_cache():
-    path = tokenizer_file("byte_bpe_50k.json")
-    encoder, draw = TextEncoder(path, 2), np.random.default_rng(7)
-    texts = ["".join(map(chr, draw.integers(0x4E00, 0x9000, 3_000))) + " plain words" for _ in range(20)]
-    assert encoder.encode(texts) == [token_ids("byte_bpe_50k.json", text) for text in texts]
-    assert max(map(len, encoder.words)) <= 40 and max(map(len, encoder.parts)) <= 41
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_of_every_kind_get_the_tokenizers_own_ids(name):
+    draw, plain = np.random.default_rng(7), Tokenizer.from_file(tokenizer_file(name))
+    parts = [" ", "  ", "\n", "\t", "\r\n", ".", ",!", "'s", "-", "|", "a", "Foo", "don't", "İ", "ß", "e\u0301", "\u0301", "Σ", "σ", "Ж",
+             "中", "ก", "😀", "1", "²", "_", "", "\0", "\x0b", "\x1c", "\x85", "\xa0", "\u3000", "\u200b", "\U000f0000", "<|endoftext|>"]
+    texts = ["".join(parts[at] for at in draw.integers(0, len(parts), size)) for size in draw.integers(0, 14, 5_000)]
+    texts += [f"{letter}x {letter}{letter}. {letter}a,\n{letter}b" for letter in map(chr, range(0x21, 0x530))]
+    texts += ["".join(map(chr, draw.integers(0x4E00, 0x9000, 3_000))) + " plain words" for _ in range(20)]  # no spaces
+    expected = [np.array(one.ids, "<u4").tobytes() for one in plain.encode_batch(texts, add_special_tokens=False)]
+    assert TextEncoder(tokenizer_file(name)).encode(texts) == expected
+    assert TextEncoder(tokenizer_file(name), block_bytes=100).encode(texts[:500] + [None]) == expected[:500] + [b""]
+    assert TextEncoder(tokenizer_file(name)).encode([]) == []
 
 
 def expected_spans(text):

@@ -87,7 +87,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, end
         windows = OpenWindows(window, first_id=TaskContext.get().partitionId() << 32)
         pieces, waiting = [], 0
         for batch in batches:
-            for row_id, ids in zip(batch.column(0), encoder.encode(batch.column(1).to_pylist())):
+            for row_id, ids in zip(batch.column(0), encoder.encode(batch.column(1))):
                 size = len(ids) // 4
                 pieces += [(min(window, size - start), row_id, start, size, ids[4 * start:4 * (start + window)])
                            for start in range(0, size, window)]

@@ -40,9 +40,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, total = shared_encoder(tokenizer_path, end_id), TaskContext.get().partitionId(), 0
         for batch in batches:
+            encoded = encoder.encode(batch.column(1))
             for at in range(0, batch.num_rows, 500):  # bounds what a batch of ids takes
-                some = batch.slice(at, 500)
-                ids = encoder.encode(some.column(1).to_pylist())
+                some, ids = batch.slice(at, 500), encoded[at:at + 500]
                 ends = np.cumsum([0] + [len(one) // 4 for one in ids])
                 values = pa.array(np.frombuffer(b"".join(ids), "<i4"), pa.int32())
                 yield pa.RecordBatch.from_arrays([

@@ -1,28 +1,27 @@
-"""Token ids of whole texts, with a cache over the words that texts repeat."""
+"""Token ids of whole texts, with each distinct word of a batch encoded only once."""
 
 from __future__ import annotations
 
 import os
-import re
-import unicodedata
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
 # Spark runs a task on every core; the library's own threads would only compete with them.
 os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
-# Text borders that no token crosses in tokenizers with GPT-style or word patterns: before a space
-# that a word follows, and between letters, plain punctuation and a line feed.
-_BEFORE_WORD = re.compile(r" (?=\S)")
-_SPACES = re.compile(r" (?:\s|\Z)")
-_WORDS = re.compile(r"( [^\W\d_]+)([.,;:!?]*)(?:(\n)([^\W\d_]+)([.,;:!?]*))?")
-# Python counts these as white space, tokenizers do not: such texts are encoded in one piece.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Bytes of text encoded together: the more, the fewer words come up again; memory grows with it.
+BLOCK_BYTES = 16 << 20
 
-# Longer words are rare or whole sentences in scripts without spaces: never cached.
-LONGEST = 40
+# No token crosses the border before a space that a word follows, in tokenizers with GPT-style or word patterns.
+_WORD_START = r"( [^\t-\r \x{85}\p{Z}])"
+# Words of Latin or Cyrillic letters with plain punctuation, and two such words with a line feed between them.
+# Tokens cross no border between letters, punctuation and line feed. Dotted capital I has two letters as its lower case.
+_LETTERS = r"[A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁҊ-ԣ]+"
+_PLAIN = rf"\A ?{_LETTERS}[.,;:!?]*(?:\n{_LETTERS}[.,;:!?]*)?\z"
 
 # Byte-level vocabularies spell printable Latin-1 bytes as themselves and the rest from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -36,69 +35,92 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 @lru_cache(maxsize=2)
 def shared_encoder(path: str, end_id: int | None = None) -> TextEncoder:
-    """One encoder for all tasks that a Python worker runs, so that later tasks find its words cached."""
+    """One encoder for all tasks that a Python worker runs, as loading a vocabulary takes a while."""
     return TextEncoder(path, end_id)
 
 
+class Ragged:
+    """Sequences of numbers, stored end to end."""
+
+    def __init__(self, values: np.ndarray, sizes: np.ndarray):
+        self.values, self.sizes = values, sizes
+        self.starts = np.cumsum(sizes) - sizes
+
+    def take(self, places: np.ndarray) -> Ragged:
+        """The sequences at ``places``, in that order."""
+        sizes = self.sizes[places]
+        shift = self.starts[places] - (np.cumsum(sizes) - sizes)
+        return Ragged(self.values[np.arange(sizes.sum()) + np.repeat(shift, sizes)], sizes)
+
+    def joined(self, offsets: np.ndarray) -> Ragged:
+        """Neighbours joined: one sequence for those between each two offsets."""
+        ends = np.append(0, np.cumsum(self.sizes))[offsets]
+        return Ragged(self.values, np.diff(ends))
+
+
 class TextEncoder:
-    """Encodes texts to the ids a byte-level BPE tokenizer gives, each distinct word only once.
+    """Encodes texts to the ids that a byte-level BPE tokenizer gives.
 
-    ``max_words`` of at most ``LONGEST`` characters bound the cache's memory; a full cache starts afresh,
-    which costs time, never ids.
+    Texts are cut into words, and words into runs of letters and punctuation, by Arrow; the tokenizer sees each
+    distinct one once for every ``block_bytes`` of text. Nothing is kept from one block to the next.
     """
 
-    def __init__(self, path: str, end_id: int | None = None, max_words: int = 400_000):
+    def __init__(self, path: str, end_id: int | None = None, block_bytes: int = BLOCK_BYTES):
         self.tokenizer = Tokenizer.from_file(path)
         self.merges = Tokenizer(self.tokenizer.model)  # merges alone: no normalizer, no text pattern
-        self.folds = self._encode([" A"]) == self._encode(["a"])  # case and spaces do not matter
+        self.merges.pre_tokenizer = pre_tokenizers.Split("|", "isolated")
+        self.bar = self.merges.encode("|").ids[0]
+        one, other = self.tokenizer.encode_batch([" A", "a"], add_special_tokens=False)
+        self.folds = one.ids == other.ids  # case and spaces do not matter
         self.end = b"" if end_id is None else np.uint32(end_id).astype("<u4").tobytes()
-        self.max_words = max_words
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.block_bytes = block_bytes
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text counts as empty."""
-        return [self._ids(text or "") + self.end for text in texts]
-
-    def _ids(self, text: str) -> bytes:
-        if _SEPARATORS.search(text):
-            return self._encode([text])[0]
-        first, *words = _BEFORE_WORD.split(text) if _SPACES.search(text) else text.split(" ")
-        known = self.words
-        if len(known) > self.max_words:
-            known.clear()
-            self.parts.clear()
-        ids = list(map(known.get, words))
-        if None in ids:
-            new = {word for word, found in zip(words, ids) if found is None}
-            long = [word for word in new if len(word) > LONGEST]
-            self._learn(new.difference(long))
-            once = dict(zip(long, self._encode([f" {word}" for word in long])))
-            ids = [(known[word] if word in known else once[word]) if found is None else found for word, found in zip(words, ids)]
-        return self._encode([first])[0] + b"".join(ids)
-
-    def _learn(self, words: set[str]) -> None:
-        """Cache the ids of each word with the space before it, encoding each run of letters once."""
-        parts = {word: self._split(" " + word) for word in words}
-        new = {part for found in parts.values() for part in found if part not in self.parts}
-        # A capital sigma's lower case depends on its place: left to the tokenizer.
-        runs = [part for part in new
-                if part[part[0] == " " and not self.folds:].isalpha() and "Σ" not in part and unicodedata.is_normalized("NFC", part)]
-        spelled = [part.encode().decode("latin-1").translate(_SPELLED) for part in runs]
-        self.parts.update(zip(runs, self._encode(spelled, self.merges)))
-        rest = list(new.difference(runs))
-        self.parts.update(zip(rest, self._encode(rest)))
-        known = self.parts
-        self.words.update((word, b"".join([known[part] for part in found])) for word, found in parts.items())
-
-    def _split(self, word: str) -> list[str]:
-        """The letter runs, punctuation and line feed of a plain word; any other word whole."""
-        found = _WORDS.fullmatch(word)
-        if not found:
-            return [word]
-        parts = [part for part in found.groups() if part]
-        return [part.strip(" ").lower() for part in parts] if self.folds and "Σ" not in word else parts
-
-    def _encode(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
-        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
+        texts = pc.fill_null(pa.array(texts, pa.string()) if isinstance(texts, list) else texts, "")
+        blocks = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // self.block_bytes
+        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(texts)]
+        return [ids for start, end in zip(cuts, cuts[1:]) if end > start for ids in self._block(texts[start:end])]
+
+    def _block(self, texts: pa.Array) -> list[bytes]:
+        # A private-use character that no text holds stands for the borders between words.
+        mark = next(mark for mark in map(chr, range(0xF0000, 0x110000)) if not pc.any(pc.match_substring(texts, mark)).as_py())
+        words = pc.split_pattern(pc.replace_substring_regex(texts, _WORD_START, mark + r"\1"), mark)
+        coded = words.flatten().dictionary_encode()
+        found = self._words(coded.dictionary).take(coded.indices.to_numpy())
+        found = found.joined(_offsets(words))
+        data, ends = found.values.astype("<u4").tobytes(), 4 * (found.starts + found.sizes)
+        return [data[start:end] + self.end for start, end in zip((4 * found.starts).tolist(), ends.tolist())]
+
+    def _words(self, words: pa.Array) -> Ragged:
+        """Ids of each word."""
+        plain = pc.match_substring_regex(words, _PLAIN)
+        others = self.tokenizer.encode_batch_fast(words.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False)
+        others = [one.ids for one in others]
+        runs = self._plain_words(words.filter(plain))
+        both = Ragged(np.concatenate([runs.values, *[np.array(ids, np.uint32) for ids in others]]),
+                      np.concatenate([runs.sizes, np.array([len(ids) for ids in others], np.int64)]))
+        plain = plain.to_numpy(zero_copy_only=False)
+        return both.take(np.where(plain, np.cumsum(plain) - 1, len(runs.sizes) + np.cumsum(~plain) - 1))
+
+    def _plain_words(self, words: pa.Array) -> Ragged:
+        """Ids of words that ``_PLAIN`` describes, from the merges of their distinct runs."""
+        if not len(words):
+            return Ragged(np.empty(0, np.uint32), np.empty(0, np.int64))
+        if self.folds:
+            words = pc.utf8_lower(pc.replace_substring(words, " ", ""))
+        words = pc.replace_substring_regex(words, r"([.,;:!?]+)", r"|\1")
+        words = pc.split_pattern(pc.replace_substring(words, "\n", "|" if self.folds else "|\n|"), "|")
+        coded = words.flatten().dictionary_encode()
+        runs = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), "|")[0].as_py()
+        spelled = runs.encode().decode("latin-1").translate(_SPELLED)
+        ids = np.array(self.merges.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, np.uint32)
+        bars = np.flatnonzero(ids == self.bar)
+        found = Ragged(np.delete(ids, bars), np.diff(bars, prepend=-1, append=len(ids)) - 1)
+        return found.take(coded.indices.to_numpy()).joined(_offsets(words))
+
+
+def _offsets(lists: pa.ListArray) -> np.ndarray:
+    """Where each list starts among the flattened values, and where the last one ends."""
+    offsets = lists.offsets.to_numpy()
+    return offsets - offsets[0]
