@@ -225,6 +225,12 @@ def test_token_files_round_trip(spark, docs, no_docs):
         if row.doc_id is not None:
             assert row.crc == zlib.crc32(token_ids("byte_bpe_50k.json", texts[row.doc_id]))
     assert stored.where("doc_id = 4").count() == 1
+    mixed = spark.createDataFrame([(7, f"text {at}") for at in range(50)] + [(None, f"other {at}") for at in range(50)], "doc_id long, text string")
+    orders = []
+    for name, some in {"once": mixed, "again": mixed.orderBy(F.desc("text")).repartition(3)}.items():
+        token_files.write_token_files(some, f"{folder}/{name}", path)
+        orders.append([row.ids for row in token_files.read_token_files(spark, f"{folder}/{name}").orderBy("start").collect()])
+    assert orders[0] == orders[1]  # rows that share an id keep their order
     token_files.write_token_files(no_docs, f"{folder}/none", path)
     assert [name for name in os.listdir(f"{folder}/none".removeprefix("file:")) if name == "_SUCCESS"]
 

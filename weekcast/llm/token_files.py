@@ -30,8 +30,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode ``docs`` and write them at ``path``, ascending by id, nulls first.
 
-    A null text is only ``end_id``. Rows that repeat an id stay rows of their own. ``path`` must not
-    exist yet. An empty table gives a folder without token files.
+    A null text is only ``end_id``. Rows that repeat an id stay rows of their own, ordered by a hash
+    of their texts. ``path`` must not exist yet. An empty table gives a folder without token files.
     """
     numbers = [T.StructField(name, T.LongType()) for name in ("part", "start", "n_tokens")]
     schema = T.StructType([T.StructField("doc_id", docs.schema[id_col].dataType), *numbers,
@@ -51,8 +51,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                     names=schema.names)
                 total += int(ends[-1])
 
+    order = ["doc_id", F.xxhash64("text")]  # the same in every run, and rows without an id need not share a task
     ordered = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).repartitionByRange(
-        "doc_id").sortWithinPartitions("doc_id")
+        *order).sortWithinPartitions(*order)
     (ordered.mapInArrow(encode, schema).write.option("orc.bloom.filter.columns", "doc_id")
      .option("orc.create.index", "true").option("orc.stripe.size", STRIPE_BYTES)
      .option("compression", "zstd").orc(path))

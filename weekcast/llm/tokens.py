@@ -14,7 +14,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
 #: Bytes of text encoded together: the more, the fewer words come up again; memory grows with it.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 # No token crosses the border before a space that a word follows, in tokenizers with GPT-style or word patterns.
 _WORD_START = r"( [^\t-\r \x{85}\p{Z}])"
