@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from glob import glob
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
@@ -61,6 +64,21 @@ def test_merge_stream_equals_load_and_is_idempotent(spark, small_dir, scratch):
         assert read_merged(spark, again).count() == len(want)
 
 
+def test_merge_reads_only_id_ranges_of_the_batch(spark, small_dir, scratch):
+    history, table = read_history(spark, small_dir), f"{scratch}/ranges"
+    later = history.withColumn("line_id", F.col("line_id") + 1_000_000_000)
+    merge_batch(spark, history, table, 0)
+    merge_batch(spark, later, table, 1)
+    assert read_merged(spark, table).count() == 2 * load_history(history).count()
+    for file in glob(f"{table.removeprefix('file:')}/batch_id=0/id_block=*/*.parquet"):
+        with open(file, "wb") as damaged:
+            damaged.write(b"not a table")  # deliberately damaged for the test: reading it fails
+        os.remove(os.path.join(os.path.dirname(file), f".{os.path.basename(file)}.crc"))
+    merge_batch(spark, later, table, 2)
+    with pytest.raises(Exception, match="FAILED_READ_FILE|not a Parquet file"):
+        merge_batch(spark, history, table, 3)
+
+
 def test_merge_conflict_leaves_table_unchanged(spark, small_dir, scratch):
     history = read_history(spark, small_dir)
     table = f"{scratch}/clean"

@@ -27,7 +27,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, accepted: str, quarantin
     """
     lines = batch.dropDuplicates(["file_name", "line_no"])
     if table_exists(spark, files):
-        done = spark.read.parquet(files).where(F.col("batch_id") < batch_id).select("file_name")
+        done = spark.read.schema("file_name string, batch_id long").parquet(files).where(F.col("batch_id") < batch_id).select("file_name")
         lines = lines.join(done, "file_name", "left_anti")
     classified = classify_lines(lines).persist()
     try:
